@@ -6,8 +6,10 @@ floating-point summation order; they are returned as double at the output bounda
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c) -> Column:
@@ -78,16 +80,15 @@ def _strip_accents(values):
     return values.map(fold)
 
 
+@F.pandas_udf(T.StringType())
+def _fold_city(s: pd.Series) -> pd.Series:
+    return _strip_accents(s)
+
+
 def normal_city(c) -> Column:
     """Lower case, accents removed (NFD, combining marks dropped), white-space runs to one space.
 
     A vectorised pandas UDF, because Spark SQL has no Unicode decomposition; apply it to distinct
     values only, since place names repeat heavily.
     """
-    import pandas as pd
-
-    @F.pandas_udf("string")
-    def _fold(s: pd.Series) -> pd.Series:
-        return _strip_accents(s)
-
-    return _fold(_col(c))
+    return _fold_city(_col(c))
