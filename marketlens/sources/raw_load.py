@@ -32,11 +32,12 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return row["version"] if row else None
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+def published_folder(spark: SparkSession, root: str) -> str:
+    """The folder of the currently published raw layer (one ``<table>.parquet`` per table)."""
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no raw layer published under {root}")
-    return spark.read.parquet(f"{root}/{version}/{name}")
+    return f"{root}/{version}"
 
 
 def load_raw(spark: SparkSession, source_folder: str, root: str,
@@ -50,9 +51,9 @@ def load_raw(spark: SparkSession, source_folder: str, root: str,
         except SchemaMismatch:
             report.append((name, None, None, "MISMATCH"))
             continue
-        src.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
+        src.write.mode("errorifexists").parquet(f"{root}/{version}/{name}.parquet")
         source_rows = src.count()
-        loaded_rows = spark.read.parquet(f"{root}/{version}/{name}").count()
+        loaded_rows = spark.read.parquet(f"{root}/{version}/{name}.parquet").count()
         report.append((name, source_rows, loaded_rows, "OK" if source_rows == loaded_rows else "MISMATCH"))
     out = spark.createDataFrame(report, REPORT_SCHEMA)
     if all(r[3] == "OK" for r in report):
