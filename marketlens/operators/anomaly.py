@@ -14,6 +14,7 @@ from marketlens.functions.columns import rounded
 from marketlens.operators.forest import isolation_forest
 from marketlens.operators.kpi import kpi_daily
 from marketlens.operators.mart import Mart
+from marketlens.session import materialize
 
 
 def kpi_series(m: Mart) -> DataFrame:
@@ -90,9 +91,9 @@ def anomaly_detection(m: Mart) -> DataFrame:
     """The anomalies table: one row per usable (day, KPI) flagged by any of the three methods."""
     st = m.settings
     # The daily series is bounded by the calendar; it is reused by three detectors and the
-    # forest's own actions, so it is cached rather than recomputed from the facts each time.
-    series = kpi_series(m).cache()
-    z = rolling_zscore(m, series).cache()
+    # forest's own actions, so it is checkpointed rather than recomputed from the facts.
+    series = materialize(kpi_series(m))
+    z = materialize(rolling_zscore(m, series))
     days = usable_days(z, st.kpis).select("date_key")
     iqr = iqr_flags(m, series).select("date_key", "kpi", F.col("flag").alias("flag_iqr"))
     extreme = most_extreme_kpi(m, z).select("date_key", "kpi")

@@ -29,7 +29,15 @@ class CleanLayer:
     buyers: DataFrame
     sellers: DataFrame
     items_by_order: DataFrame
-    log: DataFrame
+    log_builder: object = None
+    _log: DataFrame | None = None
+
+    @property
+    def log(self) -> DataFrame:
+        """The cleaning log, built on first use (most jobs never need it)."""
+        if self._log is None:
+            self._log = self.log_builder()
+        return self._log
 
 
 def by_order(df: DataFrame) -> DataFrame:
@@ -37,20 +45,27 @@ def by_order(df: DataFrame) -> DataFrame:
     return df.repartition("order_id")
 
 
+def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact copies once. Rows sharing their key are copies, so de-duplicating by key equals a
+    whole-row distinct, but leaves the other columns prunable: a query that never reads review
+    text does not scan it."""
+    return by_order(df).dropDuplicates(keys)
+
+
 def distinct_orders(purchases: DataFrame) -> DataFrame:
-    return by_order(purchases).dropDuplicates(["order_id"])
+    return distinct_rows(purchases, ["order_id"])
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
-    return by_order(items).dropDuplicates(["order_id", "order_item_id"])
+    return distinct_rows(items, ["order_id", "order_item_id"])
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
-    return by_order(payments).dropDuplicates(["order_id", "payment_sequential"])
+    return distinct_rows(payments, ["order_id", "payment_sequential"])
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    return by_order(reviews).dropDuplicates(["order_id", "review_id"])
+    return distinct_rows(reviews, ["order_id", "review_id"])
 
 
 def clean_review_text(reviews: DataFrame) -> DataFrame:
@@ -190,9 +205,9 @@ def build_clean(raw, s: Settings) -> CleanLayer:
     products = clean_products(raw("products"), categories)
     buyers = raw("buyers").withColumn("customer_city", title_case("customer_city"))
     sellers = raw("sellers").withColumn("seller_city", title_case("seller_city"))
-    log = cleaning_log(flagged, reviews_raw, raw("products"), raw("category_translation"))
     return CleanLayer(
         orders=flagged, items=items, payments=payments, reviews=reviews,
         reviews_latest=latest_review(reviews), categories=categories, products=products,
-        buyers=buyers, sellers=sellers, items_by_order=items_by_order, log=log,
+        buyers=buyers, sellers=sellers, items_by_order=items_by_order,
+        log_builder=lambda: cleaning_log(flagged, reviews_raw, raw("products"), raw("category_translation")),
     )

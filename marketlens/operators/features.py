@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ratio
 from marketlens.operators.mart import Mart
+from marketlens.session import materialize
 
 M18 = "decimal(18,2)"
 
@@ -107,7 +108,9 @@ def state_history(base: DataFrame, start: dt.date, end: dt.date, days: int = 30)
 
 def late_delivery_features(m: Mart) -> DataFrame:
     s = m.settings
-    base = feature_base(m)
+    # The base feeds three branches (main row, seller history, state history); a checkpoint
+    # keeps them from rebuilding the joins three times and cuts the lineage.
+    base = materialize(feature_base(m))
     sh = seller_history(base).select("order_id", F.col("past_orders").alias("seller_past_orders"),
                                      F.col("past_late_rate").alias("seller_past_late_rate"))
     st = state_history(base, s.window_start, s.last_window_day).select(

@@ -48,7 +48,8 @@ class Refresh:
         return Warehouse(self.spark, published_folder(self.spark, self.path("raw")), self.settings)
 
     def clean(self) -> CleanLayer:
-        return CleanLayer(**{t: self.read("clean", t) for t in CLEAN_TABLES})
+        tables = {t: self.read("clean", t) for t in CLEAN_TABLES if t != "log"}
+        return CleanLayer(**tables, _log=self.read("clean", "log"))
 
     def mart(self) -> Mart:
         wide = self.read("mart", "fact_orders_wide")
