@@ -32,3 +32,41 @@ def running_sums(df: DataFrame, order: list[Column], values: list[str], partitio
     out = local.join(F.broadcast(offsets), "_pid")
     return out.select(*df.columns, *[(F.col(f"_off_{v}") + F.col(f"_loc_{v}")).alias(f"{prefix}{v}")
                                      for v in values])
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: list[float], keys: list[str] | None = None) -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics (position p (n - 1)).
+
+    Values are first counted per distinct value (a partial aggregate), so no task ever holds all
+    values: the cumulative counts come from ``running_sums`` over the distinct values, and each
+    quantile reads the values at the two ranks around its position. One row per key group with
+    columns ``q0``, ``q1``, ... in the order of ``probs``.
+    """
+    keys = keys or []
+    counts = df.where(F.col(column).isNotNull()).groupBy(*keys, F.col(column).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    order = [F.col(k) for k in keys] + [F.col("_v")]
+    cum = running_sums(counts, order, ["_c"])
+    if keys:
+        totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+        cum = cum.join(totals, keys)
+    else:
+        cum = cum.withColumn("_k", F.lit(1)).join(F.broadcast(counts.agg(F.sum("_c").alias("_n")).withColumn(
+            "_k", F.lit(1))), "_k").drop("_k")
+    # Ranks (0-based) covered by this distinct value: [before, before + count - 1]; before is
+    # the count of smaller values within the same key group.
+    if keys:
+        offset = F.min("before__c").over(Window.partitionBy(*keys))
+        cum = cum.withColumn("_lo", F.col("before__c") - offset)
+    else:
+        cum = cum.withColumn("_lo", F.col("before__c"))
+    cum = cum.withColumn("_hi", F.col("_lo") + F.col("_c") - 1)
+    aggs = []
+    for i, p in enumerate(probs):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        below, above = F.floor(pos), F.ceil(pos)
+        v_below = F.max(F.when((F.col("_lo") <= below) & (F.col("_hi") >= below), F.col("_v")))
+        v_above = F.max(F.when((F.col("_lo") <= above) & (F.col("_hi") >= above), F.col("_v")))
+        frac = F.max(pos - below)
+        aggs.append((v_below + (v_above - v_below) * frac).alias(f"q{i}"))
+    return cum.groupBy(*keys).agg(*aggs) if keys else cum.agg(*aggs)

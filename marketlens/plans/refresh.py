@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import anomaly, customers, features, kpi, reviews, rootcause
 from marketlens.operators.clean import CleanLayer
-from marketlens.operators.mart import FACT_ORDER_COLUMNS, Mart
+from marketlens.operators.mart import FACT_ORDER_COLUMNS, Mart, mart_checks
 from marketlens.operators.model import permutation_importance, risk_of, train_and_compare
 from marketlens.plans.export import export_all
 from marketlens.plans.weekly import weekly_kpi_report
@@ -85,7 +85,11 @@ class Refresh:
         m = build_mart(self.clean(), self.settings)
         for t in ("dim_date", "dim_customer", "dim_product", "dim_seller", "fact_orders_wide", "fact_order_items"):
             self.write(getattr(m, t), "mart", t)
-        return "done", self.read("mart", "fact_orders_wide").count()
+        written = self.mart()
+        failures = mart_checks(written).where("failures > 0").collect()
+        if failures:
+            raise RuntimeError(f"star schema key checks failed: {[(r['check'], r['failures']) for r in failures]}")
+        return "done", written.fact_orders.count()
 
     def kpi_views(self):
         m = self.mart()
@@ -137,7 +141,19 @@ class Refresh:
         return "done", self.read("mart", "model_comparison").count()
 
     def weekly_report(self):
-        return "done", self.write(weekly_kpi_report(self.read("mart", "kpi_weekly")), "mart", "weekly_report")
+        n = self.write(weekly_kpi_report(self.read("mart", "kpi_weekly")), "mart", "weekly_report")
+        first = self.read("mart", "weekly_report").select("week_start").first()
+        if first is not None:
+            ws = first["week_start"]
+            end = F.date_add(F.lit(ws), 6)
+            a = self.read("mart", "anomalies")
+            self.write(a.where((F.col("anomaly_date") >= F.lit(ws)) & (F.col("anomaly_date") <= end)).orderBy(
+                "severity", "anomaly_date", "kpi"), "mart", "weekly_anomalies")
+            self.write(rootcause.weekly_drivers(self.read("mart", "anomaly_drivers"), ws), "mart", "weekly_drivers")
+            labels = self.labels()
+            if labels is not None:
+                self.write(reviews.weekly_themes(self.read("mart", "review_themes"), ws), "mart", "weekly_themes")
+        return "done", n
 
     def finished(self) -> dict:
         try:

@@ -16,6 +16,8 @@ ENGINE_CONF = {
     "spark.sql.parquet.timestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Top-n per group keeps a partial top-n before the shuffle up to this n (sample quotas are 2000).
+    "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
 }
 
 

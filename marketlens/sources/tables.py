@@ -89,3 +89,15 @@ def read_table(spark: SparkSession, folder: str, name: str, check: bool = True)
         if got != want:
             raise SchemaMismatch(f"{name}: expected {want}, found {got}")
     return spark.read.schema(declared).parquet(path)
+
+
+def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A raw table exported as CSV: header row, declared schema, empty fields as null, quoted
+    fields may span lines (review comments contain line breaks)."""
+    return (spark.read.schema(SCHEMAS[name]).option("header", True).option("multiLine", True)
+            .option("escape", '"').option("nullValue", "").option("mode", "FAILFAST").csv(path))
+
+
+def csv_row_count(spark: SparkSession, path: str, name: str) -> int:
+    """Logical rows of a CSV export (a quoted multi-line comment is one row, not several lines)."""
+    return read_csv(spark, path, name).count()

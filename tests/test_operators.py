@@ -101,3 +101,41 @@ def test_result_equivalence_is_a_bag_comparison(spark):
     c = spark.createDataFrame([("2018-01-01", 1.0), ("x", 2.0), ("y", 2.0)], "m string, v double")
     assert result_equivalence(a, b).first()["equivalent"]
     assert not result_equivalence(a, c).first()["equivalent"]
+
+
+def test_accuracy_by_level_rolls_up_to_a_total(spark):
+    from marketlens.operators.catalog import accuracy_by_level
+
+    rows = [("q1", "easy", True, False), ("q2", "easy", True, True), ("q3", "hard", False, False)]
+    df = spark.createDataFrame(rows, "id string, level string, correct_with_context boolean, "
+                                     "correct_without_context boolean")
+    got = {r["level"]: (r["questions"], r["correct_with_context"], r["correct_without_context"])
+           for r in accuracy_by_level(df).collect()}
+    assert got == {"easy": (2, 2, 1), "hard": (1, 0, 0), None: (3, 2, 1)}
+
+
+def test_csv_reader_keeps_multiline_comments_as_one_row(spark, tmp_path):
+    from marketlens.sources.tables import csv_row_count
+
+    # Made-up review rows for the test; the second comment spans two lines.
+    text = ('review_id,order_id,review_score,review_comment_title,review_comment_message,'
+            'review_creation_date,review_answer_timestamp\n'
+            'r1,o1,5,,"fine",2018-01-01 00:00:00,2018-01-02 10:00:00\n'
+            'r2,o2,1,,"late\nand broken",2018-01-03 00:00:00,\n')
+    p = tmp_path / "reviews.csv"
+    p.write_text(text)
+    assert csv_row_count(spark, str(p), "order_reviews") == 2
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from marketlens.operators.ordered import exact_quantiles
+
+    random.seed(5)
+    vals = [round(random.gauss(10, 4), 2) for _ in range(301)] + [7.5] * 50 + [None] * 3
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    r = exact_quantiles(df, "x", [0.25, 0.5, 0.75, 0.0, 1.0]).first()
+    clean = np.array([v for v in vals if v is not None])
+    for i, p in enumerate([0.25, 0.5, 0.75, 0.0, 1.0]):
+        assert abs(r[f"q{i}"] - float(np.quantile(clean, p))) < 1e-9
