@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import materialize
+
 
 def running_sums(df: DataFrame, order: list[Column], values: list[str], partitions: int | None = None,
                  prefix: str = "before_") -> DataFrame:
@@ -21,6 +23,9 @@ def running_sums(df: DataFrame, order: list[Column], values: list[str], partitio
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The input is read three times (range-bound sampling, local sums, partition totals); a
+    # checkpoint computes it once and keeps the partition ids stable if a task is retried.
+    df = materialize(df)
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     local_w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumns({f"_loc_{v}": F.coalesce(F.sum(v).over(local_w), F.lit(0)) for v in values})
