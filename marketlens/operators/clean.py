@@ -8,8 +8,6 @@ order fact then reuse that partitioning instead of shuffling again.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,27 +15,78 @@ from marketlens.functions.columns import title_case, trim_spaces
 from marketlens.settings import Settings
 
 
-@dataclass
 class CleanLayer:
-    orders: DataFrame
-    items: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    reviews_latest: DataFrame
-    categories: DataFrame
-    products: DataFrame
-    buyers: DataFrame
-    sellers: DataFrame
-    items_by_order: DataFrame
-    log_builder: object = None
-    _log: DataFrame | None = None
+    """The cleaned tables, each built on first use so a query plans only what it reads.
+
+    Built from a raw-table reader (``raw``), or from already written tables passed by name.
+    """
+
+    NAMES = ("orders", "items", "payments", "reviews", "reviews_raw", "reviews_latest", "categories",
+             "products", "buyers", "sellers", "items_by_order", "log")
+
+    def __init__(self, raw=None, settings: Settings | None = None, **tables: DataFrame):
+        self._raw = raw
+        self._s = settings
+        self._t: dict[str, DataFrame] = dict(tables)
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._t:
+            self._t[name] = build()
+        return self._t[name]
+
+    @property
+    def items(self) -> DataFrame:
+        return self._get("items", lambda: distinct_items(self._raw("order_items")).withColumn(
+            "item_total", (F.col("price") + F.col("freight_value")).cast("decimal(11,2)")))
+
+    @property
+    def items_by_order(self) -> DataFrame:
+        return self._get("items_by_order", lambda: item_totals(self.items))
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._get("orders", lambda: flag_orders(distinct_orders(self._raw("purchases")),
+                                                       self.items_by_order, self._s))
+
+    @property
+    def payments(self) -> DataFrame:
+        return self._get("payments", lambda: distinct_payments(self._raw("order_payments")))
+
+    @property
+    def reviews_raw(self) -> DataFrame:
+        return self._get("reviews_raw", lambda: distinct_reviews(self._raw("order_reviews")))
+
+    @property
+    def reviews(self) -> DataFrame:
+        return self._get("reviews", lambda: clean_review_text(self.reviews_raw))
+
+    @property
+    def reviews_latest(self) -> DataFrame:
+        return self._get("reviews_latest", lambda: latest_review(self.reviews))
+
+    @property
+    def categories(self) -> DataFrame:
+        return self._get("categories", lambda: clean_categories(self._raw("category_translation"),
+                                                               self._raw("products")))
+
+    @property
+    def products(self) -> DataFrame:
+        return self._get("products", lambda: clean_products(self._raw("products"), self.categories))
+
+    @property
+    def buyers(self) -> DataFrame:
+        return self._get("buyers", lambda: self._raw("buyers").withColumn("customer_city",
+                                                                           title_case("customer_city")))
+
+    @property
+    def sellers(self) -> DataFrame:
+        return self._get("sellers", lambda: self._raw("sellers").withColumn("seller_city",
+                                                                             title_case("seller_city")))
 
     @property
     def log(self) -> DataFrame:
-        """The cleaning log, built on first use (most jobs never need it)."""
-        if self._log is None:
-            self._log = self.log_builder()
-        return self._log
+        return self._get("log", lambda: cleaning_log(self.orders, self.reviews_raw, self._raw("products"),
+                                                     self._raw("category_translation")))
 
 
 def by_order(df: DataFrame) -> DataFrame:
@@ -192,22 +241,5 @@ def cleaning_log(orders: DataFrame, reviews: DataFrame, products: DataFrame,
 
 
 def build_clean(raw, s: Settings) -> CleanLayer:
-    """``raw`` is a callable name -> raw DataFrame."""
-    orders = distinct_orders(raw("purchases"))
-    items = distinct_items(raw("order_items")).withColumn(
-        "item_total", (F.col("price") + F.col("freight_value")).cast("decimal(11,2)"))
-    payments = distinct_payments(raw("order_payments"))
-    reviews_raw = distinct_reviews(raw("order_reviews"))
-    reviews = clean_review_text(reviews_raw)
-    items_by_order = item_totals(items)
-    flagged = flag_orders(orders, items_by_order, s)
-    categories = clean_categories(raw("category_translation"), raw("products"))
-    products = clean_products(raw("products"), categories)
-    buyers = raw("buyers").withColumn("customer_city", title_case("customer_city"))
-    sellers = raw("sellers").withColumn("seller_city", title_case("seller_city"))
-    return CleanLayer(
-        orders=flagged, items=items, payments=payments, reviews=reviews,
-        reviews_latest=latest_review(reviews), categories=categories, products=products,
-        buyers=buyers, sellers=sellers, items_by_order=items_by_order,
-        log_builder=lambda: cleaning_log(flagged, reviews_raw, raw("products"), raw("category_translation")),
-    )
+    """``raw`` is a callable name -> raw DataFrame; tables are planned when first used."""
+    return CleanLayer(raw, s)

@@ -10,7 +10,6 @@ day of one seller, and no pairs of orders are formed.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -7,8 +7,6 @@ All inputs are hash partitioned on ``order_id``, so the joins need no further sh
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +21,54 @@ FACT_ORDER_COLUMNS = (
 )
 
 
-@dataclass
 class Mart:
-    dim_date: DataFrame
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    dim_seller: DataFrame
-    fact_orders: DataFrame
-    fact_orders_wide: DataFrame
-    fact_order_items: DataFrame
-    clean: CleanLayer
-    settings: Settings
+    """The star schema; every table is planned on first use.
+
+    Built from a clean layer, or from already written tables passed by name.
+    """
+
+    NAMES = ("dim_date", "dim_customer", "dim_product", "dim_seller", "fact_orders_wide", "fact_order_items")
+
+    def __init__(self, clean: CleanLayer, settings: Settings, **tables: DataFrame):
+        self.clean = clean
+        self.settings = settings
+        self._t: dict[str, DataFrame] = dict(tables)
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._t:
+            self._t[name] = build()
+        return self._t[name]
+
+    def replace(self, **tables: DataFrame) -> "Mart":
+        return Mart(self.clean, self.settings, **{**self._t, **tables})
+
+    @property
+    def dim_date(self) -> DataFrame:
+        return self._get("dim_date", lambda: build_dim_date(self.clean.orders, self.settings))
+
+    @property
+    def dim_customer(self) -> DataFrame:
+        return self._get("dim_customer", lambda: self.clean.buyers)
+
+    @property
+    def dim_product(self) -> DataFrame:
+        return self._get("dim_product", lambda: self.clean.products)
+
+    @property
+    def dim_seller(self) -> DataFrame:
+        return self._get("dim_seller", lambda: self.clean.sellers)
+
+    @property
+    def fact_orders_wide(self) -> DataFrame:
+        return self._get("fact_orders_wide", lambda: build_fact_orders(self.clean))
+
+    @property
+    def fact_orders(self) -> DataFrame:
+        return self._get("fact_orders", lambda: self.fact_orders_wide.select(*FACT_ORDER_COLUMNS))
+
+    @property
+    def fact_order_items(self) -> DataFrame:
+        return self._get("fact_order_items", lambda: build_fact_items(self.clean))
 
     def window_orders(self) -> DataFrame:
         return self.fact_orders.where("in_analysis_window")
@@ -119,18 +154,7 @@ def build_fact_items(c: CleanLayer) -> DataFrame:
 
 
 def build_mart(c: CleanLayer, s: Settings) -> Mart:
-    wide = build_fact_orders(c)
-    return Mart(
-        dim_date=build_dim_date(c.orders, s),
-        dim_customer=c.buyers,
-        dim_product=c.products,
-        dim_seller=c.sellers,
-        fact_orders=wide.select(*FACT_ORDER_COLUMNS),
-        fact_orders_wide=wide,
-        fact_order_items=build_fact_items(c),
-        clean=c,
-        settings=s,
-    )
+    return Mart(c, s)
 
 
 def mart_checks(m: Mart) -> DataFrame:

@@ -6,8 +6,6 @@ of rebuilding the star schema from the raw tables for every file.
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +19,8 @@ REPORT_SCHEMA = "name string, kind string, rows bigint, written boolean"
 
 def frozen_mart(m: Mart) -> Mart:
     wide = materialize(m.fact_orders_wide)
-    return dataclasses.replace(
-        m, fact_orders_wide=wide, fact_orders=wide.select(*m.fact_orders.columns),
-        fact_order_items=materialize(m.fact_order_items), dim_date=materialize(m.dim_date))
+    return m.replace(fact_orders_wide=wide, fact_orders=wide.select(*m.fact_orders.columns),
+                     fact_order_items=materialize(m.fact_order_items), dim_date=materialize(m.dim_date))
 
 
 def bi_orders_flat(m: Mart) -> DataFrame:

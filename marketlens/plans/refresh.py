@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import anomaly, customers, features, kpi, reviews, rootcause
 from marketlens.operators.clean import CleanLayer
-from marketlens.operators.mart import FACT_ORDER_COLUMNS, Mart, mart_checks
+from marketlens.operators.mart import Mart, mart_checks
 from marketlens.operators.model import permutation_importance, risk_of, train_and_compare
 from marketlens.plans.export import export_all
 from marketlens.plans.weekly import weekly_kpi_report
@@ -25,14 +25,16 @@ from marketlens.sources.warehouse import Warehouse
 STAGES = ("raw_load", "clean_build", "mart_build", "kpi_views", "cohort_growth", "anomaly_detection",
           "anomaly_root_cause", "review_labelling", "mart_export", "feature_build", "late_delivery_model",
           "weekly_report")
-CLEAN_TABLES = ("orders", "items", "payments", "reviews", "reviews_latest", "categories", "products", "buyers",
-                "sellers", "items_by_order", "log")
+CLEAN_TABLES = ("orders", "items", "payments", "reviews", "reviews_raw", "reviews_latest", "categories",
+                "products", "buyers", "sellers", "items_by_order", "log")
 STAGE_SCHEMA = "stage_no int, stage string, status string, rows bigint"
 
 
 class Refresh:
-    def __init__(self, spark: SparkSession, folder: str, root: str, settings: Settings = DEFAULT):
+    def __init__(self, spark: SparkSession, folder: str, root: str, settings: Settings = DEFAULT,
+                 model_specs: dict | None = None):
         self.spark, self.folder, self.root, self.settings = spark, folder, root, settings
+        self.model_specs = model_specs
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -48,15 +50,10 @@ class Refresh:
         return Warehouse(self.spark, published_folder(self.spark, self.path("raw")), self.settings)
 
     def clean(self) -> CleanLayer:
-        tables = {t: self.read("clean", t) for t in CLEAN_TABLES if t != "log"}
-        return CleanLayer(**tables, _log=self.read("clean", "log"))
+        return CleanLayer(None, self.settings, **{t: self.read("clean", t) for t in CLEAN_TABLES})
 
     def mart(self) -> Mart:
-        wide = self.read("mart", "fact_orders_wide")
-        return Mart(dim_date=self.read("mart", "dim_date"), dim_customer=self.read("mart", "dim_customer"),
-                    dim_product=self.read("mart", "dim_product"), dim_seller=self.read("mart", "dim_seller"),
-                    fact_orders=wide.select(*FACT_ORDER_COLUMNS), fact_orders_wide=wide,
-                    fact_order_items=self.read("mart", "fact_order_items"), clean=self.clean(), settings=self.settings)
+        return Mart(self.clean(), self.settings, **{t: self.read("mart", t) for t in Mart.NAMES})
 
     def labels(self) -> DataFrame | None:
         w = self.raw_warehouse()
@@ -134,7 +131,7 @@ class Refresh:
 
     def late_delivery_model(self):
         split = features.time_split(self.read("mart", "late_delivery_features"), self.settings.split_date)
-        t = train_and_compare(split, self.settings.seed)
+        t = train_and_compare(split, self.settings.seed, specs=self.model_specs)
         self.write(t.comparison, "mart", "model_comparison")
         self.write(risk_of(t.best_model, t.test), "mart", "late_risk_scores")
         self.write(permutation_importance(t.best_model, t.test), "mart", "permutation_importance")
