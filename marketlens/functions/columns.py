@@ -92,3 +92,20 @@ def normal_city(c) -> Column:
     values only, since place names repeat heavily.
     """
     return _fold_city(_col(c))
+
+
+def money_text(c, currency: str = "R$") -> Column:
+    """Short money text: 'R$ 1.23M', 'R$ 45.6K', 'R$ 789' (null stays null)."""
+    x = _col(c).cast("double")
+    a = F.abs(x)
+    body = (F.when(a >= 1e6, F.concat(F.format_number(x / 1e6, 2), F.lit("M")))
+            .when(a >= 1e3, F.concat(F.format_number(x / 1e3, 1), F.lit("K")))
+            .otherwise(F.format_number(x, 0)))
+    return F.when(x.isNotNull(), F.concat(F.lit(currency + " "), body))
+
+
+def signed_pct_text(c, scale: int = 1) -> Column:
+    """'+4.2%' / '-3.0%'; 'n/a' when null."""
+    x = _col(c).cast("double")
+    return F.when(x.isNull(), F.lit("n/a")).otherwise(
+        F.concat(F.when(x >= 0, F.lit("+")).otherwise(F.lit("")), F.format_number(x, scale), F.lit("%")))

@@ -94,18 +94,21 @@ def customer_summary(m: Mart) -> DataFrame:
 
 
 def customer_monthly(m: Mart, summary: DataFrame | None = None) -> DataFrame:
+    """Active, new and returning persons per month; persons are reduced to one row per
+    (month, person) first, so the month totals are plain counts instead of distinct counts."""
     summary = summary if summary is not None else customer_summary(m)
     o = delivered_person_orders(m).select(
         "customer_unique_id", F.trunc("order_date", "month").alias("month_start"), "order_revenue")
-    j = o.join(summary.select("customer_unique_id", "first_order_month"), "customer_unique_id")
+    per_person = o.groupBy("month_start", "customer_unique_id").agg(F.sum("order_revenue").alias("rev"))
+    j = per_person.join(summary.select("customer_unique_id", "first_order_month"), "customer_unique_id")
     is_new = F.col("first_order_month") == F.col("month_start")
     zero = F.lit(0).cast(M18)
     return j.groupBy("month_start").agg(
-        F.countDistinct("customer_unique_id").alias("active_customers"),
-        F.countDistinct(F.when(is_new, F.col("customer_unique_id"))).alias("new_customers"),
-        F.countDistinct(F.when(~is_new, F.col("customer_unique_id"))).alias("returning_customers"),
-        F.coalesce(F.sum(F.when(is_new, F.col("order_revenue"))), zero).cast(M18).alias("revenue_new"),
-        F.coalesce(F.sum(F.when(~is_new, F.col("order_revenue"))), zero).cast(M18).alias("revenue_returning"),
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count(F.when(is_new, 1)).alias("new_customers"),
+        F.count(F.when(~is_new, 1)).alias("returning_customers"),
+        F.coalesce(F.sum(F.when(is_new, F.col("rev"))), zero).cast(M18).alias("revenue_new"),
+        F.coalesce(F.sum(F.when(~is_new, F.col("rev"))), zero).cast(M18).alias("revenue_returning"),
     )
 
 
