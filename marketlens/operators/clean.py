@@ -143,7 +143,9 @@ def item_totals(items: DataFrame) -> DataFrame:
 
 
 def delivery_days(delivered, purchased):
-    micros = (F.unix_micros(delivered.cast("timestamp")) - F.unix_micros(purchased.cast("timestamp")))
+    """Days between two local timestamps, 2 dp; computed on the local values, so the session
+    time zone (and its daylight-saving shifts) never changes the result."""
+    micros = F.timestamp_diff("MICROSECOND", purchased, delivered)
     return F.round(micros.cast("decimal(20,0)") / F.lit(86400000000).cast("decimal(20,0)"), 2).cast(
         "decimal(12,2)")
 

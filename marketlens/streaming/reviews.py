@@ -8,6 +8,8 @@ orders whose winner changed under its batch id; the table is the last written ro
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +21,14 @@ REVIEW_COLUMNS = ("review_id", "review_score", "review_comment_title", "review_c
                   "review_creation_date", "review_answer_timestamp")
 
 
+LATE_LIMIT = dt.datetime(9999, 12, 31)
+
+
 def winner_key():
     ts = F.col("review_answer_timestamp")
-    # Smaller key wins: null answer time first, then the latest time, then the smallest id.
-    return F.struct(ts.isNotNull(), -F.unix_micros(ts.cast("timestamp")), F.col("review_id"))
+    # Smaller key wins: null answer time first, then the latest time (smallest distance to a far
+    # future instant, on local values), then the smallest id.
+    return F.struct(ts.isNotNull(), F.timestamp_diff("MICROSECOND", ts, F.lit(LATE_LIMIT)), F.col("review_id"))
 
 
 def reviews_stream_latest(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
