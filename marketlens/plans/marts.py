@@ -60,3 +60,31 @@ def monthly_category_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_payment_state(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.monthly_payment_state(Warehouse(spark, folder).mart)
+
+
+def bi_orders_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """Denormalised BI extract: the order fact with the buyer's city and state."""
+    from marketlens.plans.export import bi_orders_flat as flat
+
+    return flat(Warehouse(spark, folder).mart)
+
+
+def bi_items_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """Denormalised BI extract: the item fact with category, seller city and state, buyer state."""
+    from marketlens.plans.export import bi_items_flat as flat
+
+    return flat(Warehouse(spark, folder).mart)
+
+
+def order_item_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: item count, distinct sellers, value, freight, weight, volume and main item."""
+    from marketlens.operators.features import order_item_summary as summary
+
+    return summary(Warehouse(spark, folder).mart)
+
+
+def main_category_per_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: the clean category with the largest item total (ties by name)."""
+    from marketlens.operators.customers import main_category_per_order as main
+
+    return main(Warehouse(spark, folder).mart)
