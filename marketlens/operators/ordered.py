@@ -23,13 +23,13 @@ def running_sums(df: DataFrame, order: list[Column], values: list[str], partitio
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The input is read three times (range-bound sampling, local sums, partition totals); a
-    # checkpoint computes it once and keeps the partition ids stable if a task is retried.
-    df = materialize(df)
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     local_w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumns({f"_loc_{v}": F.coalesce(F.sum(v).over(local_w), F.lit(0)) for v in values})
-    totals = ranged.groupBy("_pid").agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(f"_tot_{v}") for v in values])
+    # The local sums are checkpointed together with their partition ids, so the partition totals
+    # and every later use read one fixed assignment of rows to partitions.
+    local = materialize(ranged.withColumns(
+        {f"_loc_{v}": F.coalesce(F.sum(v).over(local_w), F.lit(0)) for v in values}))
+    totals = local.groupBy("_pid").agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(f"_tot_{v}") for v in values])
     # One row per partition: offsets are the totals of all earlier partitions.
     pw = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_tot_{v}").over(pw), F.lit(0)).alias(f"_off_{v}")
@@ -75,3 +75,16 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float], keys: list[s
         frac = F.max(pos - below)
         aggs.append((v_below + (v_above - v_below) * frac).alias(f"q{i}"))
     return cum.groupBy(*keys).agg(*aggs) if keys else cum.agg(*aggs)
+
+
+def grouped_running_sums(df: DataFrame, keys: list[str], order: list[Column], values: list[str]) -> DataFrame:
+    """``before_<v>`` within each key group, in ``order`` (a total order inside the group).
+
+    The global running sums over (keys, order) are shifted by each group's offset -- the sum of all
+    earlier groups -- which is the smallest running sum inside the group. Offsets are one row per
+    group and are joined back; no group is ever gathered into one task.
+    """
+    g = running_sums(df, [F.col(k) for k in keys] + list(order), values, prefix="_g_")
+    offsets = g.groupBy(*keys).agg(*[F.min(f"_g_{v}").alias(f"_o_{v}") for v in values])
+    j = g.join(offsets, keys)
+    return j.select(*df.columns, *[(F.col(f"_g_{v}") - F.col(f"_o_{v}")).alias(f"before_{v}") for v in values])

@@ -139,3 +139,43 @@ def test_exact_quantiles_match_numpy(spark):
     clean = np.array([v for v in vals if v is not None])
     for i, p in enumerate([0.25, 0.5, 0.75, 0.0, 1.0]):
         assert abs(r[f"q{i}"] - float(np.quantile(clean, p))) < 1e-9
+
+
+def test_grouped_running_sums_restart_in_each_group(spark):
+    from marketlens.operators.ordered import grouped_running_sums
+
+    random.seed(9)
+    rows = [(random.choice("ab"), i, random.randint(1, 4)) for i in range(120)]
+    df = spark.createDataFrame(rows, "g string, id int, x int")
+    got = {r["id"]: r["before_x"] for r in grouped_running_sums(df, ["g"], [F.col("id")], ["x"]).collect()}
+    acc = {}
+    for g, i, x in sorted(rows, key=lambda t: (t[0], t[1])):
+        assert got[i] == acc.get(g, 0)
+        acc[g] = acc.get(g, 0) + x
+
+
+def test_permutation_of_a_constant_feature_changes_nothing(spark):
+    from pyspark.ml.classification import LogisticRegression
+
+    from marketlens.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+    from marketlens.operators.model import _pipeline, _prepared, _class_weights, permutation_importance
+
+    random.seed(2)
+    rows = []
+    for i in range(240):
+        late = random.random() < 0.3
+        r = {f: float(random.random() + (0.8 if late and f == "promised_days" else 0.0)) for f in NUMERIC_FEATURES}
+        r["purchase_hour"] = 1.0  # constant feature
+        r.update({"customer_state": random.choice(["AA", "BB"]), "seller_state": "CC", "category": "x"})
+        rows.append((f"o{i:03d}", "train" if i < 160 else "test", late, *[r[f] for f in NUMERIC_FEATURES],
+                     *[r[c] for c in CATEGORICAL_FEATURES]))
+    schema = ("order_id string, part string, is_late boolean, " + ", ".join(f"{f} double" for f in NUMERIC_FEATURES)
+              + ", " + ", ".join(f"{c} string" for c in CATEGORICAL_FEATURES))
+    split = spark.createDataFrame(rows, schema)
+    data = _prepared(split, 1)
+    model = _pipeline(LogisticRegression(weightCol="weight", maxIter=30), True).fit(
+        _class_weights(data.where("part = 'train'")))
+    imp = {r["feature"]: r["importance"] for r in permutation_importance(model, data.where("part = 'test'"), 2).collect()}
+    assert imp["purchase_hour"] == 0.0
+    assert imp["seller_state"] == 0.0
+    assert imp["promised_days"] > 0.0
