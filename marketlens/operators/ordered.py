@@ -50,21 +50,15 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float], keys: list[s
     keys = keys or []
     counts = df.where(F.col(column).isNotNull()).groupBy(*keys, F.col(column).cast("double").alias("_v")).agg(
         F.count(F.lit(1)).alias("_c"))
-    order = [F.col(k) for k in keys] + [F.col("_v")]
-    cum = running_sums(counts, order, ["_c"])
     if keys:
-        totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-        cum = cum.join(totals, keys)
+        cum = grouped_running_sums(counts, keys, [F.col("_v")], ["_c"])
+        cum = cum.join(counts.groupBy(*keys).agg(F.sum("_c").alias("_n")), keys)
     else:
+        cum = running_sums(counts, [F.col("_v")], ["_c"])
         cum = cum.withColumn("_k", F.lit(1)).join(F.broadcast(counts.agg(F.sum("_c").alias("_n")).withColumn(
             "_k", F.lit(1))), "_k").drop("_k")
-    # Ranks (0-based) covered by this distinct value: [before, before + count - 1]; before is
-    # the count of smaller values within the same key group.
-    if keys:
-        offset = F.min("before__c").over(Window.partitionBy(*keys))
-        cum = cum.withColumn("_lo", F.col("before__c") - offset)
-    else:
-        cum = cum.withColumn("_lo", F.col("before__c"))
+    # Ranks (0-based) covered by this distinct value: [before, before + count - 1].
+    cum = cum.withColumn("_lo", F.col("before__c"))
     cum = cum.withColumn("_hi", F.col("_lo") + F.col("_c") - 1)
     aggs = []
     for i, p in enumerate(probs):

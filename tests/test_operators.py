@@ -179,3 +179,18 @@ def test_permutation_of_a_constant_feature_changes_nothing(spark):
     assert imp["purchase_hour"] == 0.0
     assert imp["seller_state"] == 0.0
     assert imp["promised_days"] > 0.0
+
+
+def test_exact_quantiles_per_group(spark):
+    import numpy as np
+
+    from marketlens.operators.ordered import exact_quantiles
+
+    random.seed(8)
+    rows = [(random.choice("xyz"), float(random.randint(0, 30))) for _ in range(400)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: (r["q0"], r["q1"]) for r in exact_quantiles(df, "v", [0.1, 0.9], ["k"]).collect()}
+    for k in "xyz":
+        vals = np.array([v for g, v in rows if g == k])
+        assert abs(got[k][0] - float(np.quantile(vals, 0.1))) < 1e-9
+        assert abs(got[k][1] - float(np.quantile(vals, 0.9))) < 1e-9
