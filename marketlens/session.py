@@ -79,6 +79,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Cut a long lineage with a reliable checkpoint in the session's checkpoint folder."""
+    """Cut a long lineage with a reliable checkpoint in the session's checkpoint folder.
+
+    The rows are persisted while the checkpoint is written, so the lineage runs once rather than
+    once for the eager count and again for the checkpoint files.
+    """
+    from pyspark import StorageLevel
+
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
