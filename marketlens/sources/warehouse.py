@@ -40,3 +40,18 @@ class Warehouse:
         from marketlens.operators.mart import build_mart
 
         return build_mart(self.clean, self.settings)
+
+    @classmethod
+    def from_refresh(cls, spark: SparkSession, root: str, settings: Settings = DEFAULT) -> "Warehouse":
+        """A warehouse over the layers a full refresh wrote under ``root``: queries read the
+        written star schema instead of rebuilding it from the raw tables."""
+        from marketlens.operators.clean import CleanLayer
+        from marketlens.operators.mart import Mart
+        from marketlens.plans.refresh import CLEAN_TABLES
+        from marketlens.sources.raw_load import published_folder
+
+        w = cls(spark, published_folder(spark, f"{root}/raw"), settings)
+        clean = CleanLayer(None, settings, **{t: spark.read.parquet(f"{root}/clean/{t}") for t in CLEAN_TABLES})
+        w.__dict__["clean"] = clean
+        w.__dict__["mart"] = Mart(clean, settings, **{t: spark.read.parquet(f"{root}/mart/{t}") for t in Mart.NAMES})
+        return w

@@ -23,3 +23,16 @@ def test_refresh_resumes_and_matches(spark, data_dir, tmp_path):
     written = sorted(tuple(x) for x in r.read("mart", "kpi_monthly").collect())
     direct = sorted(tuple(x) for x in marts.kpi_monthly(spark, folder).collect())
     assert written == direct
+
+
+def test_warehouse_reads_the_written_star_schema(spark, data_dir, tmp_path):
+    from marketlens.operators import kpi
+    from marketlens.sources.warehouse import Warehouse
+
+    folder = f"{data_dir}/sf0.001"
+    root = str(tmp_path / "refresh")
+    Refresh(spark, folder, root, model_specs=_small_models()).run(stop_after="mart_build")
+    w = Warehouse.from_refresh(spark, root)
+    written = sorted(tuple(x) for x in kpi.kpi_monthly(w.mart).collect())
+    direct = sorted(tuple(x) for x in marts.kpi_monthly(spark, folder).collect())
+    assert written == direct
