@@ -11,11 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import normal_city, pct, ratio
-from marketlens.operators.clean import (
-    CleanLayer, distinct_items, distinct_orders, distinct_payments, distinct_reviews, flag_orders,
-    item_totals,
-)
+from marketlens.functions.columns import normal_city, pct
+from marketlens.operators.clean import distinct_items, distinct_orders, distinct_payments, distinct_reviews
 from marketlens.sources.tables import PRIMARY_KEYS, RAW_TABLES
 
 
