@@ -100,20 +100,25 @@ def _finder(items: tuple[tuple[int, str], ...], share: float) -> Finder:
     return Finder(items, share)
 
 
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
+    """The items in blocks of about ``ITEM_LETTERS`` letters, so that a worker can hold each block."""
+    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
+    letters = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = 1 + letters // ITEM_LETTERS
+    for block in range(blocks):
+        rows = items.where(F.expr(f"pmod(xxhash64(item_id, text), {blocks}) = {block}")).orderBy("item_id", "text").collect()
+        yield tuple((row[0], row[1]) for row in rows)
+
+
 def matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.1, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document row and benchmark item in it: the key, item_id, edits, first_word, end_word.
 
-    The benchmark is held against all documents in blocks of about ``ITEM_LETTERS`` letters, so that each
-    block fits in a worker whatever the benchmark's size. Null and empty texts and items match nothing.
+    Each block of the benchmark is held against all documents. Null and empty texts and items match nothing.
     """
-    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
-    letters = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + letters // ITEM_LETTERS
     kind = docs.schema[key].dataType.simpleString()
 
-    def against(block: int) -> DataFrame:
-        rows = items.where(F.expr(f"pmod(xxhash64(item_id, text), {blocks}) = {block}")).orderBy("item_id", "text").collect()
-        shared = docs.sparkSession.sparkContext.broadcast(tuple((row[0], row[1]) for row in rows))
+    def against(items: tuple[tuple[int, str], ...]) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             finder = _finder(shared.value, share)
@@ -124,4 +129,21 @@ def matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.1, key: str
 
         return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, item_id long, edits long, first_word long, end_word long")
 
-    return reduce(DataFrame.unionByName, map(against, range(blocks)))
+    return reduce(DataFrame.unionByName, map(against, _blocks(benchmark)))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.1, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item."""
+    at = docs.columns.index(text)
+
+    def without(rows: DataFrame, items: tuple[tuple[int, str], ...]) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(items)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            finder = _finder(shared.value, share)
+            for batch in batches:
+                yield batch.filter(pa.array([not finder(value.as_py()) for value in batch.column(at)], pa.bool_()))
+
+        return rows.mapInArrow(run, docs.schema)
+
+    return reduce(without, _blocks(benchmark), docs)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, decontaminate, language, nearest, secrets, toxicity, warc
+from marketlens.llm import bpe, decontaminate, language, near_copies, nearest, repeated_bytes, repeated_words, secrets, toxicity, warc
 from marketlens.llm.common import held_out, read
 from marketlens.session import work_dir
 
@@ -79,3 +79,33 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = work_dir(spark, "archives")
     warc.write_archives(read(spark, folder, "pages"), archives)
     return warc.read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the bytes of strings of 400 bytes that occur more than once, as counts and a digest."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    cut = repeated_bytes.removals(docs).dropDuplicates(["row"]).select(
+        "row", F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept"))
+    text = F.coalesce("text", F.lit(""))
+    all_docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+    return all_docs.join(cut, "row", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("kept", "whole").alias("kept_sha256"))
+
+
+def without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the words of 20-word windows that start earlier in the corpus, as counts and a digest."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    cut = repeated_words.removals(docs).dropDuplicates(["row"]).select("row", "n_removed", F.sha2("kept", 256).alias("kept"))
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    all_docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), spaced.alias("words")).select(
+        "doc_id", "row", F.sha2("words", 256).alias("whole"),
+        F.when(F.col("words") == "", 0).otherwise(F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1).cast("long").alias("n_words"))
+    return all_docs.join(cut, "row", "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("kept", "whole").alias("kept_sha256"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near copies of every document, with its number of links to other texts and of equal ones."""
+    return near_copies.classes(read(spark, folder, "documents")).drop("row", "is_first")

@@ -45,7 +45,7 @@ class Words:
         self.rows: list[np.ndarray] = [np.zeros(0, np.int32)]
 
     def of(self, text: str | None) -> np.ndarray:
-        """The text's words, with gaps behind so that every filter fits at least once."""
+        """The text's words behind a gap that keeps filters from reaching into the next text."""
         out, number = [], self.number
         for word in WORDS.findall((text or "").lower()):
             at = number.get(word)
@@ -53,7 +53,7 @@ class Words:
                 at = number[word] = len(self.rows)
                 self.rows.append(np.array(table_rows(word), np.int32))
             out.append(at)
-        return np.array(out + [0] * max(WIDTHS), np.int32)
+        return np.array([0] * max(WIDTHS) + out, np.int32)
 
 
 class Rows:
@@ -142,8 +142,8 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray, fallback: float) -> f
 
 
 def train(texts: list[str | None], labels: list[int], languages: list[str | None], filters: int = 8, size: int = 8,
-          epochs: int = 8, rate: float = 0.01, threshold: float = 0.3, seed: int = 7) -> Network:
-    """Fit the network with Adam on 80 % of the texts; the rest choose the epoch and the thresholds.
+          steps: int = 500, rate: float = 0.01, threshold: float = 0.3, seed: int = 7) -> Network:
+    """Fit the network with Adam on 80 % of the texts; the rest choose the pass to keep and the thresholds.
 
     The last layer's offset is set so that ``threshold`` is the best cut over all languages together.
     Without texts of both classes every text gets the share of toxic ones.
@@ -171,9 +171,9 @@ def train(texts: list[str | None], labels: list[int], languages: list[str | None
         constant.weights[:] = 0
         return constant
     moments = {k: (np.zeros_like(a), np.zeros_like(a)) for k, a in p.items()}
-    best, least, step = network(), np.inf, 0
-    for _ in range(epochs):
-        for part in np.array_split(rng.permutation(fitted), max(1, len(fitted) // 64)):
+    best, least, step, batches = network(), np.inf, 0, max(1, len(fitted) // 64)
+    for _ in range(-(-steps // batches)):
+        for part in np.array_split(rng.permutation(fitted), batches):
             step += 1
             for name, g in gradients(p, [found[i] for i in part], y[part], held).items():
                 m, v = moments[name]

@@ -22,7 +22,7 @@ def test_language_of_odd_texts(spark):
 
 def test_network_learns_words_it_has_to_find(spark):
     # Insults made up for the test.
-    texts = [f"some plain words number {i} of text" + (" you zorgblat" if i % 4 == 0 else "") for i in range(1200)]
+    texts = [f"some plain words number {i} of text you" + (" zorgblat" if i % 4 == 0 else "") for i in range(1200)]
     net = toxicity.train(texts, [int(i % 4 == 0) for i in range(1200)], ["en"] * 1200)
     docs = spark.createDataFrame([(1, "some ZORGBLAT words of text", "x"), (2, "some plain words of text", "x"), (3, None, "x"), (4, "", "x"),
                                   (5, "plain words " * 50_000 + "zorgblat", "x")], "doc_id long, text string, toxicity string")
