@@ -29,7 +29,7 @@ from marketlens.llm.common import map_batches, schema_with
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES, REMEMBERED_PAIRS = 400_000, 500_000
 LONGEST_REMEMBERED = 64
 NEVER = 1 << 60
 
@@ -42,7 +42,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Encoder(dict):
-    """Token ids by piece of text; a missing piece is encoded on first use."""
+    """Token ids, as the bytes of 32-bit integers, by piece of text; a missing piece is encoded on first use."""
 
     def __init__(self, vocabulary_json: str):
         super().__init__()
@@ -57,8 +57,10 @@ class Encoder(dict):
         self.rank = {(ids[a], ids[b]): r for r, (a, b) in enumerate(pairs)}
         self.halves = {ids[a + b]: (r, ids[a], ids[b]) for r, (a, b) in reversed([*enumerate(pairs)])}
         self.special = special
+        self.followed: dict[int, bool] = {}
         self.split = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.bytes_of = text_of | {i: s.encode() for s, i in special.items()}
+        spelled = text_of | {i: s.encode() for s, i in special.items()}
+        self.bytes_of = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
         self.matches = ahocorasick.Automaton()
         for i, text in text_of.items():
             rank, left, right = self.halves.get(i, (-1, None, None))
@@ -87,22 +89,33 @@ class Encoder(dict):
             else:
                 right_used, right = b[0], b[1]
 
-    def encode_piece(self, piece: str) -> array:
+    def encode_piece(self, piece: str) -> bytes:
         text = piece.encode("utf-8", "surrogatepass").decode("latin-1")
         last: list = [None] * (len(text) + 1)
+        last[0] = (-1, 0)
+        followed = self.followed
         for end, (token, size) in self.matches.iter(text):
-            if last[end + 1] is None:
-                start = end + 1 - size
-                if start == 0 or last[start] is not None and self.may_follow(last[start][0], token):
-                    last[end + 1] = (token, start)
+            end += 1
+            if last[end] is None and (before := last[end - size]) is not None:
+                if size == end:
+                    last[end] = (token, 0)
+                    continue
+                pair = before[0] << 32 | token
+                fits = followed.get(pair)
+                if fits is None:
+                    if len(followed) >= REMEMBERED_PAIRS:
+                        followed.clear()
+                    fits = followed[pair] = self.may_follow(before[0], token)
+                if fits:
+                    last[end] = (token, end - size)
         out, at = array("i"), len(text)
         while at:
             token, at = last[at]
             out.append(token)
         out.reverse()
-        return out
+        return out.tobytes()
 
-    def __missing__(self, piece: str) -> array:
+    def __missing__(self, piece: str) -> bytes:
         ids = self.encode_piece(piece)
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_PIECES:
@@ -110,13 +123,11 @@ class Encoder(dict):
             self[piece] = ids
         return ids
 
-    def encode(self, text: str, out: array) -> None:
-        for part in self.split.split(text) if self.split else [text]:
-            if part in self.special:
-                out.append(self.special[part])
-            else:
-                for piece in PIECES.findall(part):
-                    out.extend(self[piece])
+    def encode(self, text: str) -> bytes:
+        if self.split is None or not self.split.search(text):
+            return b"".join(map(self.__getitem__, PIECES.findall(text)))
+        return b"".join(array("i", [self.special[part]]).tobytes() if part in self.special
+                        else b"".join(map(self.__getitem__, PIECES.findall(part))) for part in self.split.split(text))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
@@ -142,12 +153,9 @@ def encode(docs: DataFrame, vocabulary_json: str, text: str = "text", to: str =
         step = 256
         for first in range(0, batch.num_rows, step):
             part = batch.slice(first, step)
-            ids, ends = array("i"), [0]
-            for value in part.column(at):
-                tool.encode(value.as_py() or "", ids)
-                ends.append(len(ids))
-            values = pa.array(np.array(ids, np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            ids = [tool.encode(value.as_py() or "") for value in part.column(at)]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
             yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, to])
 
     return map_batches(kept, add, schema_with(kept, **{to: T.ArrayType(T.IntegerType())}))
@@ -161,7 +169,8 @@ def decode(docs: DataFrame, vocabulary_json: str, ids: str = "token_ids", to: st
 
     def add(batch: pa.RecordBatch):
         tool = encoder(shared.value)
-        texts = pa.array([tool.decode(value.as_py() or []) for value in batch.column(at)], pa.string())
+        lists = (value.values.to_numpy().tolist() if value.is_valid else [] for value in batch.column(at))
+        texts = pa.array(map(tool.decode, lists), pa.string())
         return pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, to])
 
     return map_batches(kept, add, schema_with(kept, **{to: T.StringType()}))

@@ -21,10 +21,9 @@ def test_encoder_equals_the_tokenizers_library(library):
     letters = "aaabcdeest THE in\n'0123 .,-éß🙂<|>"
     texts = ODD + ["".join(rng.choice(letters) for _ in range(rng.randint(1, 80))) for _ in range(3000)]
     for text in texts:
-        ids = bpe.array("i")
-        tool.encode(text, ids)
-        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
-        assert tool.decode(ids.tolist()) == text
+        ids = bpe.np.frombuffer(tool.encode(text), "i4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids, text
+        assert tool.decode(ids) == text
 
 
 def test_frames_keep_rows_and_clashing_columns(spark):
