@@ -19,7 +19,8 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the session's shared folder and read it back.
 
-    Later steps then start from files that outlive any executor.
+    Later steps then start from files that outlive any executor. Saving the totals of a grouping before
+    they are joined back also lets Spark split the join's hot keys, which it can't within one stage.
     """
     path = work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)

@@ -158,6 +158,7 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float = REC
     sets = saved(signed.where("set is not null").groupBy("set", "bands").agg(F.min("row").alias("row"), F.count("*").alias("n_copies")), "sets")
     banded = sets.select("set", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last").select("band", "first")
+    shared = saved(shared, "shared-bands")
     groups = components(banded.join(shared, "band").select(F.col("set").alias("a"), F.col("first").alias("b")))
     members = sets.join(groups.withColumnRenamed("node", "set"), "set").select("row", "set", F.col("component").alias("group"))
     texts = rows.select("row", "text").join(members.hint("shuffle_hash"), "row").dropDuplicates(["row"])
@@ -168,7 +169,7 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float = REC
     every = rows.select("id", "row").join(signed.select("row", "set").distinct(), "row").join(known, "set", "left")
     every = saved(every, "members")
     place = F.struct(F.col("id").isNull().alias("unnamed"), F.col("id"), F.col("row"))
-    least = every.where("class is not null").groupBy("class").agg(F.min(place).alias("least"))
+    least = saved(every.where("class is not null").groupBy("class").agg(F.min(place).alias("least")), "classes")
     alone = F.col("class").isNull()
     return every.join(least, "class", "left").select(
         "row", F.col("id").alias(id), F.when(alone, F.col("id")).otherwise(F.col("least.id")).alias("class_id"),

@@ -35,8 +35,8 @@ def repeated_windows(texts: DataFrame, windows: r.Windows) -> DataFrame:
     open_runs = held
     for block in BLOCKS:
         parts = r.parts(open_runs, windows, block)
-        digits = parts.groupBy("gram", "key").agg(
-            F.sum("copies").alias("total"), (F.min("exact") == F.max("exact")).alias("settled")).where("total > 1")
+        digits = saved(parts.groupBy("gram", "key").agg(
+            F.sum("copies").alias("total"), (F.min("exact") == F.max("exact")).alias("settled")).where("total > 1"), "shared-digits")
         met = saved(parts.join(digits, ["gram", "key"]).select("gram", "span", "row", "first", "at", "size", "copies", "settled"), "digits")
         found.append(met.where("settled and copies = 1").select("row", "first", "size"))
         todo = met.where("not settled").groupBy("gram", "span").agg(F.collect_list(F.struct("at", "size")).alias("todo"))
@@ -54,7 +54,7 @@ def removals(docs: DataFrame, length: int = 400, id: str = "doc_id", text: str =
     windows = r.Windows(utf8, length, 1 << max(0, (length // 6).bit_length() - 1))
     rows = r.keyed(docs, id, text)
     every = r.text_runs(rows, windows)
-    grams = every.groupBy("gram").count().where("count > 1").select("gram")
+    grams = saved(every.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
     texts = r.with_text(rows, every.join(grams, "gram"), "texts-with-repeats")
     found = r.listed(repeated_windows(texts, windows))
 

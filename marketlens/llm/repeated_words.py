@@ -57,7 +57,7 @@ def removals(docs: DataFrame, length: int = 20, id: str = "doc_id", text: str =
     windows = r.Windows(words, length, 1 << max(0, (length // 4).bit_length() - 1))
     rows = r.keyed(docs, id, text)
     every = counters(r.text_runs(rows, windows))
-    sketch = every.groupBy("cell").count().where("count > 1").select("cell")
+    sketch = saved(every.groupBy("cell").count().where("count > 1").select("cell"), "sketch")
     texts = r.with_text(rows, every.join(sketch, "cell"), "texts-with-repeats")
 
     runs = saved(r.hashed_runs(texts, windows), "hashed-runs")
@@ -67,6 +67,7 @@ def removals(docs: DataFrame, length: int = 20, id: str = "doc_id", text: str =
     # The first copy of a run can still hold windows that start earlier within another run.
     parts = r.parts(r.contents(texts, distinct, windows, "run-contents"), windows, 1).select("gram", "key", "row", "doc", "first", "size")
     starts = parts.groupBy("gram", "key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first")).alias("place")).where("n > 1")
+    starts = saved(starts, "first-starts")
     single = parts.join(starts, ["gram", "key"]).where(F.struct("doc", "first") > F.col("place")).select("row", "first", "size")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

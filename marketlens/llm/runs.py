@@ -130,9 +130,9 @@ def spark_schema(kinds: dict[str, pa.DataType]) -> str:
 
 def distinct_runs(candidates: DataFrame) -> DataFrame:
     """One row per distinct run content: copies, the earliest place, and whether its gram has other contents."""
-    each = candidates.groupBy("gram", "span").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "first", "row", "size", "anchor")).alias("place"))
-    kinds = each.groupBy("gram").agg(F.count("*").alias("kinds"))
+    each = saved(candidates.groupBy("gram", "span").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc", "first", "row", "size", "anchor")).alias("place")), "run-kinds")
+    kinds = saved(each.groupBy("gram").agg(F.count("*").alias("kinds")), "gram-kinds")
     return each.join(kinds, "gram").select("gram", "span", "copies", "place.*", (F.col("kinds") > 1).alias("mixed"))
 
 
