@@ -54,7 +54,7 @@ def removals(docs: DataFrame, length: int = 20, id: str = "doc_id", text: str =
     other words, joined by one space; ``row`` is ``xxhash64(id, text)``. Texts that lose nothing are not
     returned. Repeated rows start at equal places, so neither is earlier than the other.
     """
-    windows = r.Windows(words, length, 1 << max(0, (length // 4).bit_length() - 1))
+    windows = r.Windows(words, length, 1 << max(0, (length // 2).bit_length() - 1))
     rows = r.keyed(docs, id, text)
     every = counters(r.text_runs(rows, windows))
     sketch = saved(every.groupBy("cell").count().where("count > 1").select("cell"), "sketch")
