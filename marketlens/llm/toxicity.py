@@ -231,7 +231,7 @@ def gradients(p: dict[str, np.ndarray], texts: list[np.ndarray], y: np.ndarray,
     return out
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", lang: str = "lang", documents: int = 5000,
+def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", lang: str = "lang", documents: int = 4000,
         threshold: float = 0.3) -> Network:
     """Train on at most ``documents`` labelled rows, those with the smallest hashes of their texts."""
     rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
