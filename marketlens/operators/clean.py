@@ -8,7 +8,9 @@ order fact then reuse that partitioning instead of shuffling again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import title_case, trim_spaces
@@ -29,6 +31,24 @@ class CleanLayer:
         self._s = settings
         self._t: dict[str, DataFrame] = dict(tables)
 
+    def purchased_between(self, first, last) -> "CleanLayer":
+        """The layer over orders purchased from one day to another, both included.
+
+        Copies of an order are identical, so the filter can go first, where the scan skips what it excludes.
+        """
+        if self._raw is None or self._t.get("orders") is not None:
+            return self
+        ts = F.col("order_purchase_timestamp")
+        near = (ts >= F.lit(first)) & (ts < F.lit(last + dt.timedelta(days=1)))
+        return CleanLayer(lambda name: self._raw(name).where(near) if name == "purchases" else self._raw(name), self._s)
+
+    @property
+    def purchase_dates(self) -> DataFrame:
+        """Order dates, copies included; all that the calendar needs."""
+        if self._raw is None:
+            return self.orders.select("order_date")
+        return self._raw("purchases").select(F.to_date("order_purchase_timestamp").alias("order_date"))
+
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._t:
             self._t[name] = build()
@@ -71,7 +91,7 @@ class CleanLayer:
 
     @property
     def products(self) -> DataFrame:
-        return self._get("products", lambda: clean_products(self._raw("products"), self.categories))
+        return self._get("products", lambda: clean_products(self._raw("products"), self._raw("category_translation")))
 
     @property
     def buyers(self) -> DataFrame:
@@ -127,9 +147,11 @@ def clean_review_text(reviews: DataFrame) -> DataFrame:
 
 def latest_review(reviews: DataFrame) -> DataFrame:
     """One review per order: greatest answer time (null first), then smallest review_id."""
-    w = Window.partitionBy("order_id").orderBy(
-        F.col("review_answer_timestamp").desc_nulls_first(), F.col("review_id").asc())
-    return reviews.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    answered = F.col("review_answer_timestamp")
+    key = F.struct(answered.isNotNull(), -F.unix_micros(answered.cast("timestamp")), F.col("review_id"))
+    others = [c for c in reviews.columns if c != "order_id"]
+    # As an aggregate, the step is dropped by queries that join it but read none of its columns.
+    return reviews.groupBy("order_id").agg(*(F.min_by(c, key).alias(c) for c in others)).select(reviews.columns)
 
 
 def item_totals(items: DataFrame) -> DataFrame:
@@ -184,12 +206,13 @@ def clean_categories(categories: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def clean_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Products with the English name of their category; a category missing from the lookup keeps its own."""
     return (
         products.join(categories, "product_category_name", "left")
         .select(
             "product_id",
             "product_category_name",
-            F.coalesce("product_category_name_english", F.lit("unknown")).alias("category"),
+            F.coalesce("product_category_name_english", "product_category_name", F.lit("unknown")).alias("category"),
             F.col("product_name_lenght").alias("product_name_length"),
             F.col("product_description_lenght").alias("product_description_length"),
             "product_photos_qty", "product_weight_g", "product_length_cm", "product_height_cm",

@@ -107,7 +107,12 @@ def kpi_weekly(m: Mart) -> DataFrame:
 def kpi_monthly(m: Mart) -> DataFrame:
     cube = daily_additive(m).join(
         F.broadcast(m.window_days().select("date_key", "month_start", "year_month")), "date_key")
-    months = sum_cube(cube, ["month_start", "year_month"])
+    s = m.settings
+    window = cube.sparkSession.range(1).select(F.explode(F.sequence(
+        F.lit(s.window_start), F.lit(s.last_window_day), F.expr("interval 1 month"))).alias("month_start"))
+    # A month without a day in the data still has its row.
+    months = window.withColumn("year_month", F.date_format("month_start", "yyyy-MM")).join(
+        sum_cube(cube, ["month_start", "year_month"]), ["month_start", "year_month"], "left").fillna(0)
     k = cube_kpis()
     w = Window.orderBy("month_start")
     prev_rev = F.lag("revenue").over(w)

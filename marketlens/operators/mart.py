@@ -44,7 +44,7 @@ class Mart:
 
     @property
     def dim_date(self) -> DataFrame:
-        return self._get("dim_date", lambda: build_dim_date(self.clean.orders, self.settings))
+        return self._get("dim_date", lambda: build_dim_date(self.clean.purchase_dates, self.settings))
 
     @property
     def dim_customer(self) -> DataFrame:
@@ -70,6 +70,11 @@ class Mart:
     def fact_order_items(self) -> DataFrame:
         return self._get("fact_order_items", lambda: build_fact_items(self.clean))
 
+    def purchased_between(self, first, last) -> "Mart":
+        """The star schema over orders purchased from one day to another; written tables stay as they are."""
+        clean = self.clean.purchased_between(first, last)
+        return self if clean is self.clean or "fact_orders_wide" in self._t else Mart(clean, self.settings)
+
     def window_orders(self) -> DataFrame:
         return self.fact_orders.where("in_analysis_window")
 
