@@ -31,8 +31,10 @@ def rolling_zscore(m: Mart, series: DataFrame | None = None) -> DataFrame:
     n = m.settings.rolling_window
     w = Window.partitionBy("kpi").orderBy("date_key").rowsBetween(-n, -1)
     full = F.count("value").over(w) == n
-    expected = F.when(full, F.avg("value").over(w))
-    std = F.when(full, F.stddev_samp("value").over(w))
+    # Equal values have that value as their mean and no spread, whatever a sum of doubles rounds to.
+    flat = F.min("value").over(w) == F.max("value").over(w)
+    expected = F.when(full, F.when(flat, F.min("value").over(w)).otherwise(F.avg("value").over(w)))
+    std = F.when(full, F.when(flat, 0.0).otherwise(F.stddev_samp("value").over(w)))
     out = s.select("date_key", "kpi", "kpi_order", "value", expected.alias("expected"), std.alias("std"))
     z = F.when((F.col("std") != 0) & F.col("value").isNotNull(),
                (F.col("value") - F.col("expected")) / F.col("std"))

@@ -60,7 +60,7 @@ def main_category_per_order(m: Mart) -> DataFrame:
     items = m.fact_order_items.join(m.dim_product.select("product_id", "category"), "product_id")
     per = items.groupBy("order_id", "category").agg(F.sum("item_total").alias("v"))
     return per.groupBy("order_id").agg(
-        F.min_by("category", F.struct(-F.col("v"), F.col("category"))).alias("main_category"))
+        F.min_by("category", F.struct(F.col("v").isNull(), -F.col("v"), F.col("category"))).alias("main_category"))
 
 
 def customer_summary(m: Mart) -> DataFrame:

@@ -34,7 +34,7 @@ def order_item_summary(m: Mart) -> DataFrame:
                                     "product_height_cm", "product_width_cm")
     items = m.fact_order_items.join(products, "product_id", "left")
     volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
-    main_key = F.struct(-F.col("price"), F.col("order_item_id"))
+    main_key = F.struct(F.col("price").isNull(), -F.col("price"), F.col("order_item_id"))
     return items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.countDistinct("seller_id").alias("seller_count"),

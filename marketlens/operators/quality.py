@@ -68,7 +68,7 @@ def data_quality_report(raw) -> DataFrame:
     payments = distinct_payments(raw("order_payments"))
     reviews = distinct_reviews(raw("order_reviews"))
 
-    item_sum = items.groupBy("order_id").agg(F.sum("item_total").alias("item_sum"))
+    item_sum = items.groupBy("order_id").agg(F.sum("item_total").alias("item_sum"), F.count(F.lit(1)).alias("item_rows"))
     pay_sum = payments.groupBy("order_id").agg(F.sum("payment_value").alias("pay_sum"),
                                                F.count(F.lit(1)).alias("pay_rows"))
     rev_n = reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("review_rows"))
@@ -80,7 +80,7 @@ def data_quality_report(raw) -> DataFrame:
     delivered = F.col("order_status") == "delivered"
     o = per_order.agg(
         F.count(F.when(F.col("review_rows") > 1, 1)).alias("c2"),
-        F.count(F.when(F.col("item_sum").isNull(), 1)).alias("c3"),
+        F.count(F.when(F.col("item_rows").isNull(), 1)).alias("c3"),
         F.count(F.when(F.col("pay_rows").isNull(), 1)).alias("c4"),
         F.count(F.when(F.col("review_rows").isNull(), 1)).alias("c5"),
         F.count(F.when(delivered & delivered_at.isNull(), 1)).alias("c8"),

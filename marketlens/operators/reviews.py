@@ -182,7 +182,10 @@ def number_grounding(labels: DataFrame, latest_reviews: DataFrame) -> DataFrame:
 
 
 def response_cache(requests: DataFrame, replies: DataFrame, reviews: DataFrame, mode: str = "themes") -> DataFrame:
-    """Cache key per labelling request (sha256 of mode and prompt); a batch with replies is a hit."""
+    """Cache key per labelling request (sha256 of mode and prompt); a key that any batch got an answer for is a hit.
+
+    Only replies about reviews that the batch sent count as answers.
+    """
     lines = requests.join(reviews.select("order_id", "review_score", "review_comment_message"), "order_id", "left")
     line = F.concat(F.lit("[id: "), F.col("order_id"), F.lit("] (score "),
                     F.coalesce(F.col("review_score").cast("string"), F.lit("null")), F.lit(") "),
@@ -190,7 +193,9 @@ def response_cache(requests: DataFrame, replies: DataFrame, reviews: DataFrame,
     prompts = lines.groupBy("batch_id").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct(F.md5("order_id").alias("h"), line.alias("l")))).getField("l"),
                      "\n").alias("prompt"), F.count(F.lit(1)).alias("requests"))
-    answered = replies.select("batch_id").distinct().withColumn("_hit", F.lit(True))
-    return prompts.join(answered, "batch_id", "left").select(
-        "batch_id", F.sha2(F.concat_ws("|", F.lit(mode), F.col("prompt")), 256).alias("cache_key"), "requests",
+    keyed = prompts.select("batch_id", F.sha2(F.concat_ws("|", F.lit(mode), F.col("prompt")), 256).alias("cache_key"), "requests")
+    replied = requests.join(replies, ["batch_id", "order_id"], "left_semi").select("batch_id").distinct()
+    answered = keyed.join(replied, "batch_id").select("cache_key").distinct().withColumn("_hit", F.lit(True))
+    return keyed.join(answered, "cache_key", "left").select(
+        "batch_id", "cache_key", "requests",
         F.when(F.col("_hit"), "hit").otherwise("miss").alias("status"))
