@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import quality
-from marketlens.session import work_dir
+from marketlens.session import state_dir
 from marketlens.sources.raw_load import load_raw
 from marketlens.sources.warehouse import Warehouse
 
 
 def raw_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the eight raw tables into a new raw layer under the session's checkpoint folder."""
-    return load_raw(spark, folder, work_dir(spark, "raw_layer"))
+    return load_raw(spark, folder, state_dir(spark, "raw_layer", folder))
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from marketlens.operators.mart import Mart, mart_checks
 from marketlens.operators.model import permutation_importance, risk_of, train_and_compare
 from marketlens.plans.export import export_all
 from marketlens.plans.weekly import weekly_kpi_report
-from marketlens.session import work_dir
+from marketlens.session import state_dir, table_exists
 from marketlens.settings import DEFAULT, Settings
 from marketlens.sources.raw_load import load_raw, published_folder
 from marketlens.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ STAGES = ("raw_load", "clean_build", "mart_build", "kpi_views", "cohort_growth",
           "weekly_report")
 CLEAN_TABLES = ("orders", "items", "payments", "reviews", "reviews_raw", "reviews_latest", "categories",
                 "products", "buyers", "sellers", "items_by_order", "log")
-STAGE_SCHEMA = "stage_no int, stage string, status string, rows bigint"
+STAGE_SCHEMA = "run int, stage_no int, stage string, status string, rows bigint"
 
 
 class Refresh:
@@ -152,26 +152,29 @@ class Refresh:
                 self.write(reviews.weekly_themes(self.read("mart", "review_themes"), ws), "mart", "weekly_themes")
         return "done", n
 
-    def finished(self) -> dict:
-        try:
-            rows = self.spark.read.option("recursiveFileLookup", "true").json(self.path("_stages")).collect()
-        except Exception:
-            return {}
-        return {r["stage"]: r for r in rows}
+    def finished(self) -> tuple[int, set[str]]:
+        """The run to go on with and its finished stages; after a complete run, the next one."""
+        if not table_exists(self.spark, self.path("_stages")):
+            return 1, set()
+        rows = self.spark.read.schema(STAGE_SCHEMA).option("recursiveFileLookup", "true").json(self.path("_stages")).collect()
+        run = max((r["run"] for r in rows), default=1)
+        stages = {r["stage"] for r in rows if r["run"] == run}
+        return (run + 1, set()) if stages >= set(STAGES) else (run, stages)
 
     def run(self, stop_after: str | None = None) -> DataFrame:
-        done = self.finished()
+        """Build all stages, or those that an interrupted run left."""
+        number, done = self.finished()
         for no, stage in enumerate(STAGES, start=1):
             if stage in done:
                 continue
             status, rows = getattr(self, stage)()
-            self.spark.createDataFrame([(no, stage, status, int(rows or 0))], STAGE_SCHEMA).coalesce(1).write.mode(
-                "overwrite").json(self.path("_stages", f"stage_{no:02d}"))
+            self.spark.createDataFrame([(number, no, stage, status, int(rows or 0))], STAGE_SCHEMA).coalesce(1).write.mode(
+                "overwrite").json(self.path("_stages", f"run_{number:05d}_stage_{no:02d}"))
             if stop_after == stage:
                 break
-        return self.spark.read.option("recursiveFileLookup", "true").json(self.path("_stages")).select(
-            F.col("stage_no").cast("int"), "stage", "status", F.col("rows").cast("bigint")).orderBy("stage_no")
+        stages = self.spark.read.schema(STAGE_SCHEMA).option("recursiveFileLookup", "true").json(self.path("_stages"))
+        return stages.where(F.col("run") == number).drop("run").orderBy("stage_no")
 
 
 def full_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return Refresh(spark, folder, root or work_dir(spark, "refresh")).run()
+    return Refresh(spark, folder, root or state_dir(spark, "refresh", folder)).run()

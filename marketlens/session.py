@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, ANSI arithmetic, adaptive execution with skew-join
@@ -65,6 +68,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def state_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder where a job keeps its state between runs over the same source folder."""
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark, name).rsplit('/', 1)[0]}/{name}-state-{key}"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``; other errors than its absence are raised."""
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; a local session without one gets a private folder."""
     current = spark.sparkContext.getCheckpointDir()

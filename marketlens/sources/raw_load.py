@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.session import table_exists
 from marketlens.sources.tables import RAW_TABLES, SchemaMismatch, read_table
 
 REPORT_SCHEMA = "table_name string, source_rows bigint, loaded_rows bigint, status string"
@@ -25,10 +26,9 @@ class LoadFailed(RuntimeError):
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    try:
-        row = spark.read.json(f"{root}/_current").first()
-    except Exception:
+    if not table_exists(spark, f"{root}/_current"):
         return None
+    row = spark.read.schema("version string").json(f"{root}/_current").first()
     return row["version"] if row else None
 
 

@@ -11,10 +11,10 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     """A raw table read as a stream of its Parquet files, in file order, with the declared schema.
 
     The table's files are the ones named ``<name>.parquet*`` in the folder (a single file, or the
-    parts an upstream writer drops next to it as new data arrives).
+    parts an upstream writer drops next to it as new data arrives), and those in a folder of that name.
     """
     return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}.parquet*").parquet(folder.rstrip("/")))
+            .parquet(f"{folder.rstrip('/')}/{name}.parquet*"))
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:

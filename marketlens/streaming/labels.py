@@ -11,24 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.reviews import LABEL_COLUMNS, first_labels, sanitise_labels
-from marketlens.session import work_dir
+from marketlens.session import state_dir
 from marketlens.settings import DEFAULT
 from marketlens.sources.tables import read_table
 from marketlens.streaming.common import batch_folder, read_stream, run_until_caught_up
 
 
 def label_replies_stream_merge(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
-    root = state_root or work_dir(spark, "labels_stream")
+    root = state_root or state_dir(spark, "labels_stream", folder)
     requests = read_table(spark, folder, "label_requests", check=False)
     stream = read_stream(spark, folder, "label_replies")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new = first_labels(sanitise_labels(requests, batch, DEFAULT))
-        try:
-            done = spark.read.parquet(f"{root}/batches").where(F.col("batch_id") < batch_id).select("order_id")
+        if batch_id:  # every earlier batch has written its folder
+            done = spark.read.parquet(*(batch_folder(root, earlier) for earlier in range(batch_id))).select("order_id")
             new = new.join(done, "order_id", "left_anti")
-        except Exception:
-            pass  # no earlier batch has written labels yet
         new.select(*LABEL_COLUMNS).write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
     run_until_caught_up(stream.writeStream.foreachBatch(write_batch), f"{root}/checkpoint")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.clean import distinct_items, item_totals
-from marketlens.session import work_dir
+from marketlens.session import state_dir
 from marketlens.sources.tables import read_table
 from marketlens.streaming.common import batch_folder, read_stream, run_until_caught_up
 
@@ -29,7 +29,7 @@ def daily_from_orders(orders: DataFrame, per_order_items: DataFrame) -> DataFram
 
 
 def purchases_stream_daily(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
-    root = state_root or work_dir(spark, "purchases_stream")
+    root = state_root or state_dir(spark, "purchases_stream", folder)
     items = item_totals(distinct_items(read_table(spark, folder, "order_items", check=False).withColumn(
         "item_total", F.col("price") + F.col("freight_value"))))
     stream = read_stream(spark, folder, "purchases").dropDuplicates(["order_id"])

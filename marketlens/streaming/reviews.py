@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.clean import clean_review_text
-from marketlens.session import work_dir
+from marketlens.session import state_dir
 from marketlens.streaming.common import batch_folder, read_stream, run_until_caught_up
 
 REVIEW_COLUMNS = ("review_id", "review_score", "review_comment_title", "review_comment_message",
@@ -32,7 +32,7 @@ def winner_key():
 
 
 def reviews_stream_latest(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
-    root = state_root or work_dir(spark, "reviews_stream")
+    root = state_root or state_dir(spark, "reviews_stream", folder)
     stream = clean_review_text(read_stream(spark, folder, "order_reviews"))
     latest = stream.groupBy("order_id").agg(F.min_by(F.struct(*REVIEW_COLUMNS), winner_key()).alias("r"))
 
