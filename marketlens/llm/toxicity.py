@@ -1,6 +1,6 @@
 """Toxicity scores from a small convolutional network over words.
 
-A word's embedding is the mean of table rows found by hashing the word and groups of its bytes, so unseen
+A word's embedding is the mean of table rows found by hashing the word and its letter groups, so unseen
 forms of a word resemble it. Filters that span one, two and three words slide over the text, the strongest
 response of each filter is kept, and a logistic layer turns these responses into a probability. Training
 runs in numpy on a bounded sample of labelled documents; the network then scores every document in
@@ -31,9 +31,9 @@ REMEMBERED_WORDS = 150_000
 
 
 def table_rows(word: str) -> list[int]:
-    """Embedding rows of a word: its own and those of the byte groups in it, ends marked."""
-    marked = f"<{word}>".encode("utf-8", "replace")
-    groups = [marked[i:i + n] for n in GROUPS for i in range(len(marked) - n + 1)]
+    """Embedding rows of a word: its own and those of the letter groups in it, ends marked."""
+    marked = f"<{word}>".encode("utf-16-le", "replace")  # two bytes a letter
+    groups = [marked[i:i + 2 * n] for n in GROUPS for i in range(0, len(marked) - 2 * n + 1, 2)]
     return [hashed % BUCKETS for hashed in map(zlib.crc32, [marked, *groups])]
 
 
@@ -93,12 +93,13 @@ class Network:
     default_threshold: float
     thresholds: dict[str, float] = field(default_factory=dict)
 
-    def responses(self, rows: list[np.ndarray]) -> np.ndarray:
+    def responses(self, held: Rows) -> np.ndarray:
         """What each word adds to each filter at each offset, side by side."""
         size = self.table.shape[1]
         parts = [f[i:i + size] for f in self.filters for i in range(0, len(f), size)]
-        held = Rows(rows)
-        return means(self.table, held.flat, held.sizes) @ np.hstack(parts)
+        filters, words = np.hstack(parts), np.arange(len(held.sizes))
+        chunks = [words[i:i + 10_000] for i in range(0, len(words), 10_000)]
+        return np.vstack([means(self.table, *held.take(chunk)) @ filters for chunk in chunks])
 
     def score(self, texts: list[np.ndarray], responses: np.ndarray) -> np.ndarray:
         flat = np.concatenate(texts)
@@ -118,14 +119,14 @@ class Scorer:
 
     def __init__(self, network: Network):
         self.network, self.words = network, Words()
-        self.responses = network.responses(self.words.rows)
+        self.responses = network.responses(Rows(self.words.rows))
 
     def __call__(self, texts: list[str | None]) -> np.ndarray:
         if len(self.words.rows) > REMEMBERED_WORDS:
             self.__init__(self.network)
         found, known = [self.words.of(text) for text in texts], len(self.responses)
         if len(self.words.rows) > known:
-            self.responses = np.vstack([self.responses, self.network.responses(self.words.rows[known:])])
+            self.responses = np.vstack([self.responses, self.network.responses(Rows(self.words.rows[known:]))])
         return self.network.score(found, self.responses)
 
 
@@ -142,7 +143,7 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray, fallback: float) -> f
 
 
 def train(texts: list[str | None], labels: list[int], languages: list[str | None], filters: int = 8, size: int = 8,
-          steps: int = 500, rate: float = 0.01, threshold: float = 0.3, seed: int = 7) -> Network:
+          steps: int = 320, rate: float = 0.01, threshold: float = 0.3, seed: int = 7) -> Network:
     """Fit the network with Adam on 80 % of the texts; the rest choose the pass to keep and the thresholds.
 
     The last layer's offset is set so that ``threshold`` is the best cut over all languages together.
@@ -170,6 +171,10 @@ def train(texts: list[str | None], labels: list[int], languages: list[str | None
         constant = network()
         constant.weights[:] = 0
         return constant
+    # The words of the texts set aside, numbered anew, so that checking them leaves the others out.
+    used, local = np.unique(np.concatenate([found[i] for i in checked]), return_inverse=True)
+    aside = np.split(local, np.cumsum([len(found[i]) for i in checked])[:-1])
+    seen = Rows([words.rows[i] for i in used])
     moments = {k: (np.zeros_like(a), np.zeros_like(a)) for k, a in p.items()}
     best, least, step, batches = network(), np.inf, 0, max(1, len(fitted) // 64)
     for _ in range(-(-steps // batches)):
@@ -181,14 +186,14 @@ def train(texts: list[str | None], labels: list[int], languages: list[str | None
                 v += 0.001 * (g * g - v)
                 p[name] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
         now = network()
-        scores = np.clip(now.score([found[i] for i in checked], now.responses(words.rows)), 1e-6, 1 - 1e-6)
+        scores = np.clip(now.score(aside, now.responses(seen)), 1e-6, 1 - 1e-6)
         loss = -np.mean(np.where(y[checked] > 0, np.log(scores), np.log(1 - scores)))
         if loss < least:
             best, least = now, loss
-    told, responses = y[checked], best.responses(words.rows)
-    cut = np.clip(best_threshold(best.score([found[i] for i in checked], responses), told, threshold), 1e-4, 1 - 1e-4)
+    told, responses = y[checked], best.responses(seen)
+    cut = np.clip(best_threshold(best.score(aside, responses), told, threshold), 1e-4, 1 - 1e-4)
     best.offset += float(np.log(threshold / (1 - threshold)) - np.log(cut / (1 - cut)))
-    scores = best.score([found[i] for i in checked], responses)
+    scores = best.score(aside, responses)
     spoken = np.array([languages[i] or "" for i in checked])
     best.thresholds = {str(s): best_threshold(scores[spoken == s], told[spoken == s], threshold) for s in np.unique(spoken)}
     return best
@@ -231,13 +236,18 @@ def gradients(p: dict[str, np.ndarray], texts: list[np.ndarray], y: np.ndarray,
     return out
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", lang: str = "lang", documents: int = 4000,
+def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", lang: str = "lang", documents: int = 3200,
         threshold: float = 0.3) -> Network:
-    """Train on at most ``documents`` labelled rows, those with the smallest hashes of their texts."""
-    rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(lang).alias("lang"))
-    chosen = rows.orderBy(F.xxhash64("text"), "label", "lang").limit(documents).toPandas()
-    return train(chosen["text"].tolist(), chosen["label"].tolist(), chosen["lang"].tolist(), threshold=threshold)
+    """Train on a sample of about ``documents`` labelled rows, or on all if there are fewer.
+
+    A row's hash decides whether it is in the sample, so that no other text leaves its executor.
+    """
+    known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+    share = documents / max(documents, known.count())
+    chosen = known.where(F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = chosen.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(lang).alias("lang"))
+    sample = sorted(map(tuple, rows.collect()), key=lambda row: (row[0], row[1], row[2] or ""))
+    return train(*([row[i] for row in sample] for i in range(3)), threshold=threshold)
 
 
 def score(docs: DataFrame, network: Network, text: str = "text", to: str = "toxicity") -> DataFrame:
