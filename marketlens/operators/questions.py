@@ -81,3 +81,15 @@ def late_vs_ontime_scores(m: Mart) -> DataFrame:
     o = m.window_orders().where("is_late IS NOT NULL")
     return o.groupBy(F.when(F.col("is_late"), "late").otherwise("on_time").alias("delivery")).agg(
         F.count(F.lit(1)).alias("orders"), F.round(exact_mean("review_score"), 2).cast("double").alias("avg_review_score"))
+
+
+def busiest_month(m: Mart) -> DataFrame:
+    """The window's month with the most orders of any status, the earliest on a tie."""
+    months = m.window_orders().groupBy(F.date_format("order_date", "yyyy-MM").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("orders"))
+    return months.orderBy(F.desc("orders"), "year_month").limit(1)
+
+
+def sellers_by_state(sellers: DataFrame) -> DataFrame:
+    """Rows of the seller list per state as stored."""
+    return sellers.groupBy("seller_state").agg(F.count(F.lit(1)).alias("sellers"))

@@ -46,3 +46,11 @@ def cohort_curve(spark: SparkSession, folder: str, cohort: dt.date = dt.date(201
 
 def late_vs_ontime_scores(spark: SparkSession, folder: str) -> DataFrame:
     return questions.late_vs_ontime_scores(Warehouse(spark, folder).mart)
+
+
+def busiest_month(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.busiest_month(Warehouse(spark, folder).mart)
+
+
+def sellers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.sellers_by_state(Warehouse(spark, folder).raw("sellers"))
