@@ -26,9 +26,8 @@ def utf8(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8"), np.uint8)
 
 
-def repeated_windows(texts: DataFrame, windows: r.Windows) -> DataFrame:
-    """All windows (row, first, size) of the candidate runs in ``texts`` that occur elsewhere too."""
-    runs = saved(r.hashed_runs(texts, windows), "hashed-runs")
+def repeated_windows(texts: DataFrame, runs: DataFrame, windows: r.Windows) -> DataFrame:
+    """All windows (row, first, size) of the candidate ``runs`` in ``texts`` that occur elsewhere too."""
     distinct = saved(r.distinct_runs(runs), "distinct-runs")
     found = [runs.join(distinct.where("copies > 1").select("gram", "span"), ["gram", "span"]).select("row", "first", "size")]
     held = r.contents(texts, distinct, windows, "run-contents")
@@ -53,21 +52,21 @@ def removals(docs: DataFrame, length: int = 400, id: str = "doc_id", text: str =
     """
     windows = r.Windows(utf8, length, 1 << max(0, (length // 6).bit_length() - 1))
     rows = r.keyed(docs, id, text)
-    every = r.text_runs(rows, windows)
+    every = saved(r.text_runs(rows, windows), "runs")
     grams = saved(every.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
-    texts = r.with_text(rows, every.join(grams, "gram"), "texts-with-repeats")
-    found = r.listed(repeated_windows(texts, windows))
+    candidates = saved(every.join(grams, "gram").select(every.columns), "repeated-runs")
+    found = r.listed(repeated_windows(rows, candidates, windows))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for row, body, places in zip(*(batch.column(i) for i in range(3))):
+            for row, body, places in zip(batch.column(0), batch.column(1), r.structs(batch.column(2))):
                 data = utf8(body.as_py())
-                gone = r.covered([(p["first"], p["size"]) for p in places.as_py()], length, len(data))
+                gone = r.covered(*places, length, len(data))
                 edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
                 out.append({"row": row.as_py(), "kept": data[~gone].tobytes(), "removed": [{"start": s, "end": e} for s, e in edges.tolist()]})
             yield pa.RecordBatch.from_pylist(out, schema)
 
     schema = pa.schema([("row", pa.int64()), ("kept", pa.binary()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
-    held = texts.select("row", "text").join(found.hint("shuffle_hash"), "row")
+    held = rows.select("row", "text").join(found.hint("shuffle_hash"), "row")
     return held.mapInArrow(cut, "row long, kept binary, removed array<struct<start:long,end:long>>")

@@ -10,6 +10,7 @@ counters is enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,27 @@ def counters(runs: DataFrame) -> DataFrame:
     return runs.withColumn("cell", F.shiftrightunsigned("gram", 64 - SKETCH_BITS))
 
 
+def single_windows(docs: DataFrame, runs: DataFrame, windows: r.Windows) -> DataFrame:
+    """Every window of the given runs of ``docs`` (row, doc, text): key, a hash of its words, row, doc, first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part, found = batch.slice(start, 256), []
+                for text, (first, size) in zip(part.column(2), r.structs(part.column(3))):
+                    at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+                    pieces, = r.gram_hashes(windows.symbols(text.as_py()), windows.piece)
+                    found.append((windows.spans(pieces, at, np.ones_like(at)), at.astype(np.int32)))
+                keys, places = (np.concatenate([f[i] for f in found]) for i in range(2))
+                owners = [np.repeat(part.column(i).to_numpy(), [len(f[0]) for f in found]) for i in range(2)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, (keys, *owners, places))), ["key", "row", "doc", "first"])
+
+    wanted = runs.groupBy("row").agg(F.collect_list(F.struct("first", "size")).alias("wanted"))
+    # Repeated rows have equal texts; one of them is enough.
+    held = docs.select("row", "doc", "text").join(wanted.hint("shuffle_hash"), "row").dropDuplicates(["row"])
+    return held.mapInArrow(run, "key long, row long, doc long, first int")
+
+
 def removals(docs: DataFrame, length: int = 20, id: str = "doc_id", text: str = "text") -> DataFrame:
     """What is cut from each text that repeats ``length`` words found earlier: row, kept, n_removed.
 
@@ -56,30 +78,29 @@ def removals(docs: DataFrame, length: int = 20, id: str = "doc_id", text: str =
     """
     windows = r.Windows(words, length, 1 << max(0, (length // 2).bit_length() - 1))
     rows = r.keyed(docs, id, text)
-    every = counters(r.text_runs(rows, windows))
+    every = counters(saved(r.text_runs(rows, windows), "runs"))
     sketch = saved(every.groupBy("cell").count().where("count > 1").select("cell"), "sketch")
-    texts = r.with_text(rows, every.join(sketch, "cell"), "texts-with-repeats")
+    runs = saved(every.join(sketch, "cell").drop("cell"), "repeated-runs")
 
-    runs = saved(r.hashed_runs(texts, windows), "hashed-runs")
     distinct = saved(r.distinct_runs(runs), "distinct-runs")
     firsts = distinct.where("copies > 1").select("gram", "span", F.struct("doc", "first").alias("place"))
     later = runs.join(firsts, ["gram", "span"]).where(F.struct("doc", "first") > F.col("place")).select("row", "first", "size")
     # The first copy of a run can still hold windows that start earlier within another run.
-    parts = r.parts(r.contents(texts, distinct, windows, "run-contents"), windows, 1).select("gram", "key", "row", "doc", "first", "size")
-    starts = parts.groupBy("gram", "key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first")).alias("place")).where("n > 1")
-    starts = saved(starts, "first-starts")
-    single = parts.join(starts, ["gram", "key"]).where(F.struct("doc", "first") > F.col("place")).select("row", "first", "size")
+    single = saved(single_windows(rows, distinct.where("mixed"), windows), "single-windows")
+    starts = single.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first")).alias("place")).where("n > 1")
+    starts = saved(starts.select("key", "place"), "first-starts")
+    again = single.join(starts, "key").where(F.struct("doc", "first") > F.col("place")).select("row", "first", F.lit(1).alias("size"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for row, body, places in zip(*(batch.column(i) for i in range(3))):
+            for row, body, places in zip(batch.column(0), batch.column(1), r.structs(batch.column(2))):
                 found = body.as_py().encode("utf-8").split()
-                gone = r.covered([(p["first"], p["size"]) for p in places.as_py()], length, len(found))
-                kept = b" ".join(word for word, cut in zip(found, gone.tolist()) if not cut)
+                gone = r.covered(*places, length, len(found))
+                kept = b" ".join(compress(found, (~gone).tolist()))
                 out.append((row.as_py(), kept.decode("utf-8"), int(gone.sum())))
             yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.int64()))],
                                              ["row", "kept", "n_removed"])
 
-    held = texts.select("row", "text").join(r.listed(later.unionByName(single)).hint("shuffle_hash"), "row")
+    held = rows.select("row", "text").join(r.listed(later.unionByName(again)).hint("shuffle_hash"), "row")
     return held.mapInArrow(cut, "row long, kept string, n_removed long")

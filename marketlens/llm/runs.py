@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import saved
 
-SEED = 0x9E3779B97F4A7C15
+SEED, FACTOR = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
 @dataclass(frozen=True)
@@ -31,17 +31,42 @@ class Windows:
     length: int
     gram: int
 
+    @property
+    def piece(self) -> int:
+        """The largest power of two that fits into a window."""
+        return 1 << self.length.bit_length() - 1
 
-def gram_hashes(symbols: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of the ``gram`` symbols from each position on, joined from halves."""
+    def spans(self, pieces: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A hash of all that ``sizes`` windows from ``first`` on cover, from hashes of pieces that overlap.
+
+        The windows must have one anchor or be single, which limits how far they reach.
+        """
+        count = max(2, -(-(2 * self.length - self.gram) // self.piece))
+        room = sizes + (self.length - 1 - self.piece)
+        out = sizes.astype(np.uint64) * np.uint64(SEED)
+        for i in range(count):
+            out = out * np.uint64(FACTOR) + pieces[first + room * i // (count - 1)]
+            out ^= out >> np.uint64(32)
+        return out.view(np.int64)
+
+
+def doubled(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of twice as many symbols from each position on, from those of ``size`` symbols."""
+    h = hashes[:-size] * np.uint64(FACTOR + 2 * size) + hashes[size:]
+    h ^= h >> np.uint64(29)
+    return h
+
+
+def gram_hashes(symbols: np.ndarray, *sizes: int) -> list[np.ndarray]:
+    """Hashes of the symbols from each position on, for each of the ``sizes``: rising powers of two."""
     h = (symbols.astype(np.uint64) + np.uint64(1)) * np.uint64(SEED)
     h ^= h >> np.uint64(31)
-    size, factor = 1, 0xD6E8FEB86659FD93
-    while size < gram:
-        h = h[:-size] * np.uint64(factor) + h[size:]
-        h ^= h >> np.uint64(29)
-        size, factor = size * 2, (factor * factor + 2) % 2 ** 64
-    return h * np.uint64(SEED)
+    out, size = [], 1
+    for wanted in sizes:
+        while size < wanted:
+            h, size = doubled(h, size), size * 2
+        out.append(h * np.uint64(SEED))
+    return out
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -53,65 +78,47 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[:count], behind[width - 1:width - 1 + count])
 
 
-def runs(symbols: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per run of windows with one anchor: first window, number of windows, anchor and the anchor's gram hash."""
+def runs(symbols: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
+    """Per run of windows with one anchor: first window, number of windows, anchor, and hashes of the anchor's
+    gram and of all that the windows cover."""
     if len(symbols) < windows.length:
         empty = np.zeros(0, np.int64)
-        return empty, empty, empty, empty
-    hashes = gram_hashes(symbols, windows.gram)
+        return empty, empty, empty, empty, empty
+    hashes, pieces = gram_hashes(symbols, windows.gram, windows.piece)
     bits = np.uint64(len(hashes).bit_length())
     placed = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
     least = sliding_min(placed, windows.length - windows.gram + 1)
     first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    sizes = np.diff(np.append(first, len(least)))
     anchor = (least[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    return first, np.diff(np.append(first, len(least))), anchor, hashes[anchor].view(np.int64)
+    return first, sizes, anchor, hashes[anchor].view(np.int64), windows.spans(pieces, first, sizes)
 
 
 def text_runs(docs: DataFrame, windows: Windows) -> DataFrame:
-    """Runs of every text in ``docs`` (row, text): row, first, size, anchor, gram."""
+    """Runs of every text in ``docs`` (row, doc, text): row, doc, first, size, anchor, gram, span."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                found = [runs(windows.symbols(text.as_py()), windows) for text in part.column(1)]
-                rows = np.repeat(part.column(0).to_numpy(), [len(f[0]) for f in found])
-                columns = [np.concatenate([f[i] for f in found]) for i in range(4)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows), *(pa.array(c.astype(np.int32)) for c in columns[:3]), pa.array(columns[3])],
-                    ["row", "first", "size", "anchor", "gram"])
-
-    return docs.select("row", "text").mapInArrow(run, "row long, first int, size int, anchor int, gram long")
-
-
-def with_text(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
-    """Texts that have candidate runs, saved with them as ``runs``; repeated rows are kept."""
-    lists = found.groupBy("row").agg(F.collect_list(F.struct("first", "size", "anchor", "gram")).alias("runs"))
-    return saved(docs.select("row", "doc", "text").join(lists.hint("shuffle_hash"), "row"), name)
+                found = [runs(windows.symbols(text.as_py()), windows) for text in part.column(2)]
+                counts = [len(f[0]) for f in found]
+                keys = [np.repeat(part.column(i).to_numpy(), counts) for i in range(2)]
+                columns = keys + [np.concatenate([f[i] for f in found]) for i in range(5)]
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(kind.to_pandas_dtype())) for c, kind in zip(columns, RUN.values())], list(RUN))
 
+    return docs.select("row", "doc", "text").mapInArrow(run, spark_schema(RUN))
 
-def hashed_runs(texts: DataFrame, windows: Windows) -> DataFrame:
-    """One row per candidate run with ``span``, a hash of all that its windows cover."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row, doc, text, found in zip(*(batch.column(i) for i in range(4))):
-                symbols = windows.symbols(text.as_py())
-                data, width, row, doc = memoryview(symbols.tobytes()), symbols.itemsize, row.as_py(), doc.as_py()
-                for r in found.as_py():
-                    first, size = r["first"], r["size"]
-                    span = xxhash.xxh3_64_intdigest(data[first * width:(first + size + windows.length - 1) * width])
-                    out.append((row, doc, first, size, r["anchor"], r["gram"], span - 2 ** 63))
-                if len(out) > 200_000:
-                    yield batch_of(out, RUN)
-                    out = []
-            yield batch_of(out, RUN)
 
-    return texts.select("row", "doc", "text", "runs").mapInArrow(run, "row long, doc long, first int, size int, anchor int, gram long, span long")
+def structs(column: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each list of structs in ``column``, one array per field."""
+    ends, fields = column.offsets.to_numpy(), [f.to_numpy(zero_copy_only=False) for f in column.values.flatten()]
+    for start, end in zip(ends, ends[1:]):
+        yield tuple(f[start:end] for f in fields)
 
 
-RUN = {"row": pa.int64(), "doc": pa.int64(), "first": pa.int32(), "size": pa.int32(), "anchor": pa.int32(), "gram": pa.int64(), "span": pa.int64()}
+RUN = {"row": pa.int64(), "doc": pa.int64(), "first": pa.int32(), "size": pa.int32(), "anchor": pa.int32(), "gram": pa.int64(),
+       "span": pa.int64()}
 CONTENT = {"gram": pa.int64(), "span": pa.int64(), "row": pa.int64(), "doc": pa.int64(), "first": pa.int32(), "size": pa.int32(),
            "anchor": pa.int32(), "copies": pa.int64(), "content": pa.binary()}
 PART = {"gram": pa.int64(), "span": pa.int64(), "key": pa.int64(), "exact": pa.int64(), "at": pa.int32(), "size": pa.int32(),
@@ -192,13 +199,10 @@ def parts(held: DataFrame, windows: Windows, block: int) -> DataFrame:
     return held.mapInArrow(run, spark_schema(PART))
 
 
-def covered(pairs: list[tuple[int, int]], length: int, total: int) -> np.ndarray:
-    """Which of ``total`` symbols are in any window; pairs are first window and number of windows."""
-    edges = np.zeros(total + 1, np.int64)
-    for first, size in pairs:
-        edges[first] += 1
-        edges[first + size - 1 + length] -= 1
-    return np.cumsum(edges[:-1]) > 0
+def covered(first: np.ndarray, size: np.ndarray, length: int, total: int) -> np.ndarray:
+    """Which of ``total`` symbols are in any of the windows: ``size`` of them from each ``first`` on."""
+    starts, ends = np.bincount(first, minlength=total + 1), np.bincount(first + size - 1 + length, minlength=total + 1)
+    return np.cumsum(starts - ends)[:-1] > 0
 
 
 def keyed(docs: DataFrame, id: str, text: str) -> DataFrame:
