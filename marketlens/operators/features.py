@@ -1,10 +1,9 @@
 """Leakage-safe late-delivery features: only history known at purchase time is used.
 
-History features avoid per-key windows over all rows, because one seller holds a tenth of all
-items. Seller history splits into whole earlier days -- daily counts per seller, whose running
-sum is a window over at most one row per calendar day -- plus the same day, a running count
-inside one (seller, day) group. No group ever grows with the total data volume, only with one
-day of one seller, and no pairs of orders are formed.
+One seller holds a tenth of all items, so seller history is not a window per seller: deliveries and
+purchases are laid out in one order by seller and time, and running sums over ranges of it count what came
+before each purchase. No task holds all rows of a seller or of a seller's day, and no pairs of orders are
+formed.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ratio
 from marketlens.operators.mart import Mart
+from marketlens.operators.ordered import grouped_running_sums
 from marketlens.session import materialize
 
 M18 = "decimal(18,2)"
@@ -63,33 +63,16 @@ def feature_base(m: Mart) -> DataFrame:
 
 def seller_history(base: DataFrame) -> DataFrame:
     """Per base order: base orders of its main seller delivered strictly before its purchase time."""
-    ev = base.select(F.col("main_seller_id").alias("seller_id"),
-                     F.col("order_delivered_customer_date").alias("ts"),
-                     F.col("is_late").cast("int").alias("late")).withColumn("day", F.to_date("ts"))
-    q = base.select("order_id", F.col("main_seller_id").alias("seller_id"),
-                    F.col("order_purchase_timestamp").alias("ts")).withColumn("day", F.to_date("ts"))
-    # Whole earlier days: running sums over one row per (seller, day with deliveries or purchases).
-    daily = ev.groupBy("seller_id", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("late").alias("l"))
-    days = daily.unionByName(q.select("seller_id", "day").distinct().withColumns(
-        {"n": F.lit(0).cast("bigint"), "l": F.lit(0).cast("bigint")})).groupBy("seller_id", "day").agg(
-        F.sum("n").alias("n"), F.sum("l").alias("l"))
-    w = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    before_day = days.select("seller_id", "day", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("n_before"),
-                             F.coalesce(F.sum("l").over(w), F.lit(0)).alias("l_before"))
-    # Same day: deliveries earlier than the purchase, purchases sorted before equal delivery times.
-    same = ev.select("seller_id", "day", "ts", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("order_id"),
-                     F.lit(1).alias("n"), "late").unionByName(
-        q.select("seller_id", "day", "ts", F.lit(0).alias("kind"), "order_id", F.lit(0).alias("n"),
-                 F.lit(0).alias("late")))
-    sw = Window.partitionBy("seller_id", "day").orderBy("ts", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    same = same.withColumns({"n_same": F.coalesce(F.sum("n").over(sw), F.lit(0)),
-                             "l_same": F.coalesce(F.sum("late").over(sw), F.lit(0))}).where("kind = 0")
-    j = same.join(before_day, ["seller_id", "day"])
-    past = (F.col("n_before") + F.col("n_same")).cast("bigint")
-    late = F.col("l_before") + F.col("l_same")
-    return j.select("order_id", "seller_id", past.alias("past_orders"),
-                    F.when(past > 0, F.round(late.cast("decimal(20,0)") / past.cast("decimal(20,0)"), 4).cast("double")
-                           ).alias("past_late_rate"))
+    # A purchase sorts before deliveries at the same time, so that these do not count as history.
+    delivered = base.select(F.col("main_seller_id").alias("seller_id"), F.col("order_delivered_customer_date").alias("ts"),
+                            F.lit(1).alias("kind"), "order_id", F.lit(1).alias("n"), F.col("is_late").cast("int").alias("late"))
+    bought = base.select(F.col("main_seller_id").alias("seller_id"), F.col("order_purchase_timestamp").alias("ts"),
+                         F.lit(0).alias("kind"), "order_id", F.lit(0).alias("n"), F.lit(0).alias("late"))
+    history = grouped_running_sums(delivered.unionByName(bought), ["seller_id"],
+                                   [F.col("ts"), F.col("kind"), F.col("order_id")], ["n", "late"]).where("kind = 0")
+    past, late = F.col("before_n").cast("bigint"), F.col("before_late").cast("decimal(20,0)")
+    return history.select("order_id", "seller_id", past.alias("past_orders"),
+                          F.when(past > 0, F.round(late / past.cast("decimal(20,0)"), 4).cast("double")).alias("past_late_rate"))
 
 
 def state_history(base: DataFrame, start: dt.date, end: dt.date, days: int = 30) -> DataFrame:
