@@ -240,11 +240,12 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", lang: str
         threshold: float = 0.3) -> Network:
     """Train on a sample of about ``documents`` labelled rows, or on all if there are fewer.
 
-    A row's hash decides whether it is in the sample, so that no other text leaves its executor.
+    The hash of a row without its label decides whether it is in the sample. Where labels were joined to texts,
+    Spark can thus choose the texts before the join, and no other text is shuffled or leaves its executor.
     """
     known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
     share = documents / max(documents, known.count())
-    chosen = known.where(F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = known.where(F.pmod(F.xxhash64(*labelled.drop(label).columns), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = chosen.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(lang).alias("lang"))
     sample = sorted(map(tuple, rows.collect()), key=lambda row: (row[0], row[1], row[2] or ""))
     return train(*([row[i] for row in sample] for i in range(3)), threshold=threshold)
