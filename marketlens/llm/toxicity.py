@@ -142,10 +142,26 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray, fallback: float) -> f
     return float((scores[order[last]] + below) / 2)
 
 
-def train(texts: list[str | None], labels: list[int], languages: list[str | None], filters: int = 8, size: int = 8,
-          steps: int = 320, rate: float = 0.01, threshold: float = 0.3, seed: int = 7) -> Network:
-    """Fit the network with Adam on 80 % of the texts; the rest choose the pass to keep and the thresholds.
-
+def committee(members: list[Network]) -> Network:
+    """One network that holds all members side by side and averages their evidence."""
+    k, size = len(members), members[0].table.shape[1]
+    filters = []
+    for width, parts in zip(WIDTHS, zip(*(m.filters for m in members))):
+        # Each member's filters see only its own part of a word's vector.
+        wide = np.zeros((width, k, size, k, parts[0].shape[1]), np.float32)
+        for i, part in enumerate(parts):
+            wide[:, i, :, i] = part.reshape(width, size, -1)
+        filters.append(wide.reshape(width * k * size, -1))
+    weights = np.stack([m.weights.reshape(len(WIDTHS), -1) for m in members], axis=1).ravel() / k
+    return Network(np.hstack([m.table for m in members]), filters, [np.hstack(b) for b in zip(*(m.biases for m in members))],
+                   weights, float(np.mean([m.offset for m in members])), members[0].default_threshold)
+
+
+def train(texts: list[str | None], labels: list[int], languages: list[str | None], members: int = 2, filters: int = 8,
+          size: int = 8, steps: int = 320, rate: float = 0.01, threshold: float = 0.3, seed: int = 7) -> Network:
+    """Fit a committee of networks on 80 % of the texts; the rest choose the passes to keep and the thresholds.
+
+    One network trained on few texts misses signs that another finds, hence several with other first values.
     The last layer's offset is set so that ``threshold`` is the best cut over all languages together.
     Without texts of both classes every text gets the share of toxic ones.
     """
@@ -156,41 +172,37 @@ def train(texts: list[str | None], labels: list[int], languages: list[str | None
     order = rng.permutation(len(found))
     fitted, checked = order[len(order) // 5:], order[:len(order) // 5]
     share = float(np.clip(y.mean(), 1e-3, 1 - 1e-3)) if len(y) else 1e-3
-    p = {"table": rng.normal(0, 0.3, (BUCKETS, size)).astype(np.float32),
-         "weights": rng.normal(0, 0.3, filters * len(WIDTHS)).astype(np.float32),
-         "offset": np.array([np.log(share / (1 - share))], np.float32)}
-    for w in WIDTHS:
-        p[f"filter{w}"] = rng.normal(0, (2 / (w * size)) ** 0.5, (w * size, filters)).astype(np.float32)
-        p[f"bias{w}"] = np.zeros(filters, np.float32)
-
-    def network() -> Network:
-        return Network(p["table"].copy(), [p[f"filter{w}"].copy() for w in WIDTHS], [p[f"bias{w}"].copy() for w in WIDTHS],
-                       p["weights"].copy(), float(p["offset"][0]), threshold)
-
     if not 0 < y[fitted].sum() < len(fitted) or not len(checked):
-        constant = network()
+        constant = as_network(first_values(rng, filters, size, share), threshold)
         constant.weights[:] = 0
         return constant
     # The words of the texts set aside, numbered anew, so that checking them leaves the others out.
     used, local = np.unique(np.concatenate([found[i] for i in checked]), return_inverse=True)
     aside = np.split(local, np.cumsum([len(found[i]) for i in checked])[:-1])
-    seen = Rows([words.rows[i] for i in used])
-    moments = {k: (np.zeros_like(a), np.zeros_like(a)) for k, a in p.items()}
-    best, least, step, batches = network(), np.inf, 0, max(1, len(fitted) // 64)
-    for _ in range(-(-steps // batches)):
-        for part in np.array_split(rng.permutation(fitted), batches):
-            step += 1
-            for name, g in gradients(p, [found[i] for i in part], y[part], held).items():
-                m, v = moments[name]
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                p[name] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-        now = network()
-        scores = np.clip(now.score(aside, now.responses(seen)), 1e-6, 1 - 1e-6)
-        loss = -np.mean(np.where(y[checked] > 0, np.log(scores), np.log(1 - scores)))
-        if loss < least:
-            best, least = now, loss
-    told, responses = y[checked], best.responses(seen)
+    seen, told = Rows([words.rows[i] for i in used]), y[checked]
+
+    def member() -> Network:
+        """Fit one network with Adam and keep the pass with the least loss on the texts set aside."""
+        p = first_values(rng, filters, size, share)
+        moments = {k: (np.zeros_like(a), np.zeros_like(a)) for k, a in p.items()}
+        best, least, step, batches = as_network(p, threshold), np.inf, 0, max(1, len(fitted) // 64)
+        for _ in range(-(-steps // batches)):
+            for part in np.array_split(rng.permutation(fitted), batches):
+                step += 1
+                for name, g in gradients(p, [found[i] for i in part], y[part], held).items():
+                    m, v = moments[name]
+                    m += 0.1 * (g - m)
+                    v += 0.001 * (g * g - v)
+                    p[name] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+            now = as_network(p, threshold)
+            scores = np.clip(now.score(aside, now.responses(seen)), 1e-6, 1 - 1e-6)
+            loss = -np.mean(np.where(told > 0, np.log(scores), np.log(1 - scores)))
+            if loss < least:
+                best, least = now, loss
+        return best
+
+    best = committee([member() for _ in range(members)])
+    responses = best.responses(seen)
     cut = np.clip(best_threshold(best.score(aside, responses), told, threshold), 1e-4, 1 - 1e-4)
     best.offset += float(np.log(threshold / (1 - threshold)) - np.log(cut / (1 - cut)))
     scores = best.score(aside, responses)
@@ -199,6 +211,22 @@ def train(texts: list[str | None], labels: list[int], languages: list[str | None
     return best
 
 
+def first_values(rng: np.random.Generator, filters: int, size: int, share: float) -> dict[str, np.ndarray]:
+    """Random parameters of one network; its offset stands for the share of toxic texts."""
+    p = {"table": rng.normal(0, 0.3, (BUCKETS, size)).astype(np.float32),
+         "weights": rng.normal(0, 0.3, filters * len(WIDTHS)).astype(np.float32),
+         "offset": np.array([np.log(share / (1 - share))], np.float32)}
+    for w in WIDTHS:
+        p[f"filter{w}"] = rng.normal(0, (2 / (w * size)) ** 0.5, (w * size, filters)).astype(np.float32)
+        p[f"bias{w}"] = np.zeros(filters, np.float32)
+    return p
+
+
+def as_network(p: dict[str, np.ndarray], threshold: float) -> Network:
+    return Network(p["table"].copy(), [p[f"filter{w}"].copy() for w in WIDTHS], [p[f"bias{w}"].copy() for w in WIDTHS],
+                   p["weights"].copy(), float(p["offset"][0]), threshold)
+
+
 def gradients(p: dict[str, np.ndarray], texts: list[np.ndarray], y: np.ndarray, held: Rows) -> dict[str, np.ndarray]:
     """Gradients of the mean log loss; only the strongest window of each filter passes any back."""
     size, filters = p["table"].shape[1], len(p["bias1"])
