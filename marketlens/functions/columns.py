@@ -38,6 +38,11 @@ def pct(num, den, scale: int | None = 2) -> Column:
     return ratio(num, den, scale, factor=100)
 
 
+def quotient(num, den, factor: int = 1) -> Column:
+    """factor * num / den as an unrounded double, null when den is 0 or null."""
+    return F.try_divide(factor * _col(num).cast("double"), _col(den).cast("double"))
+
+
 def exact_mean(c) -> Column:
     """Mean of non-null values as an exact decimal (aggregate expression)."""
     x = _col(c)

@@ -155,3 +155,23 @@ def anomaly_selection(anomalies: DataFrame, kpis=(), severities=()) -> DataFrame
         F.count(F.when(F.col("direction") == "spike", 1)).over(w).alias("spikes"),
         F.count(F.when(F.col("direction") == "drop", 1)).over(w).alias("drops"),
     )
+
+
+def slow_kpi_shifts(weeks: DataFrame, kpis: tuple[str, ...], recent: int = 4, normal: int = 12, limit: float = 3.0) -> DataFrame:
+    """Weeks in which a KPI's mean of the last ``recent`` full weeks left the range of the ``normal`` weeks before.
+
+    ``weeks`` holds the weekly KPIs, one row per week of the calendar.
+    """
+    full = weeks.where("is_complete_data AND days_in_week = 7").select("week_start", F.explode(F.array(*(
+        F.struct(F.lit(k).alias("kpi"), F.col(k).cast("double").alias("value")) for k in kpis))).alias("x")).select("week_start", "x.*")
+    by_week = Window.partitionBy("kpi").orderBy("week_start")
+    now, before = by_week.rowsBetween(1 - recent, 0), by_week.rowsBetween(1 - recent - normal, -recent)
+    known = F.count("value").over(by_week.rowsBetween(1 - recent - normal, 0)) == recent + normal
+    rows = full.select(
+        "week_start", "kpi", F.row_number().over(by_week).alias("week"), F.when(known, F.avg("value").over(now)).alias("recent"),
+        F.when(known, F.avg("value").over(before)).alias("normal"),
+        F.when(F.min("value").over(before) < F.max("value").over(before), F.stddev_samp("value").over(before)).alias("spread"))
+    shift = (F.col("recent") - F.col("normal")) / F.col("spread")
+    return rows.where(F.col("week") >= recent + normal).select(
+        "week_start", "kpi", F.round("recent", 6).alias("recent"), F.round("normal", 6).alias("normal"),
+        F.round(shift, 6).alias("shift"), F.coalesce(F.abs(shift) > limit, F.lit(False)).alias("is_shift"))

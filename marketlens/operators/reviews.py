@@ -1,8 +1,8 @@
 """Review-text jobs: stratified sampling, labelling batches, label sanitising and append-once
 merging, and the theme reports built on the labels.
 
-Per-order label winners are chosen with ``min_by`` over (replied_at, batch_id, theme), a partial
-aggregate, so an order with many replies is never collected into one group.
+The label of an order is the minimum over its replies, a partial aggregate, so an order with many replies is
+never collected into one group.
 """
 
 from __future__ import annotations
@@ -49,13 +49,15 @@ def sanitise_labels(requests: DataFrame, replies: DataFrame, s: Settings) -> Dat
 LABEL_COLUMNS = ("order_id", "theme", "sentiment", "english_summary", "labelled_at")
 
 
+def earliest_replies(sanitised: DataFrame) -> DataFrame:
+    """Per order the earliest reply; ties go to the smallest batch_id, then theme, sentiment and summary."""
+    reply = F.struct("replied_at", "batch_id", "theme", "sentiment", "english_summary")
+    return sanitised.groupBy("order_id").agg(F.min(reply).alias("reply")).select("order_id", "reply.*")
+
+
 def first_labels(sanitised: DataFrame) -> DataFrame:
-    """Per order the earliest reply (then smallest batch_id, then theme)."""
-    key = F.struct("replied_at", "batch_id", "theme")
-    best = sanitised.groupBy("order_id").agg(
-        F.min_by(F.struct("theme", "sentiment", "english_summary", "replied_at"), key).alias("b"))
-    return best.select("order_id", "b.theme", "b.sentiment", "b.english_summary",
-                       F.col("b.replied_at").alias("labelled_at"))
+    """The label of each order: that of its earliest reply."""
+    return earliest_replies(sanitised).withColumnRenamed("replied_at", "labelled_at").select(*LABEL_COLUMNS)
 
 
 def merge_labels(existing: DataFrame, new_sanitised: DataFrame) -> DataFrame:
@@ -115,6 +117,20 @@ def theme_share(themes: DataFrame, start=None, end=None, states=()) -> DataFrame
                     F.row_number().over(Window.orderBy(F.col("reviews").desc(), "theme")).alias("theme_rank"))
 
 
+def label_theme_trend(themes: DataFrame, allowed: tuple[str, ...]) -> DataFrame:
+    """Share of every allowed theme among each month's low-score reviews, and its change from the month before."""
+    t = _low(themes).withColumn("month_start", F.trunc("order_date", "month"))
+    months = t.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("all"), *(F.count(F.when(F.col("theme") == name, 1)).alias(name) for name in allowed))
+    rows = months.select("month_start", "all", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("theme"), F.col(name).alias("reviews")) for name in allowed))).alias("x"))
+    w = Window.partitionBy("x.theme").orderBy("month_start")
+    share = 100 * F.col("x.reviews") / F.col("all")
+    follows = F.lag("month_start").over(w) == F.add_months("month_start", -1)
+    return rows.select("month_start", "x.theme", "x.reviews", F.round(share, 6).alias("share_pct"),
+                       F.round(F.when(follows, share - F.lag(share).over(w)), 6).alias("share_change"))
+
+
 def theme_examples(themes: DataFrame, k: int = 6) -> DataFrame:
     t = _low(themes)
     rn = F.row_number().over(Window.partitionBy("theme").orderBy(F.col("order_date").desc(), "order_id"))

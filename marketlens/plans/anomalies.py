@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import anomaly, rootcause
+from marketlens.operators import anomaly, kpi, rootcause
 from marketlens.sources.warehouse import Warehouse
 
 BLACK_FRIDAY_2017 = dt.date(2017, 11, 24)
@@ -81,3 +81,8 @@ def weekly_drivers(spark: SparkSession, folder: str, week_start=None) -> DataFra
 
 def day_state_drivers(spark: SparkSession, folder: str, day=BLACK_FRIDAY_2017, k: int = 6) -> DataFrame:
     return rootcause.day_state_drivers(Warehouse(spark, folder).mart, day, k)
+
+
+def slow_kpi_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    m = Warehouse(spark, folder).mart
+    return anomaly.slow_kpi_shifts(kpi.kpi_weekly(m), m.settings.kpis)

@@ -60,6 +60,11 @@ def theme_share(spark: SparkSession, folder: str, start=None, end=None, states=(
     return reviews.theme_share(_themes(Warehouse(spark, folder)), start, end, states)
 
 
+def label_theme_trend(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return reviews.label_theme_trend(_themes(w), w.settings.themes)
+
+
 def theme_examples(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.theme_examples(_themes(Warehouse(spark, folder)))
 

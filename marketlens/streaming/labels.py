@@ -1,16 +1,15 @@
-"""Append-once merge of labelling replies as they stream in.
+"""One label per order from labelling replies as they stream in, in any order.
 
-Each micro-batch is sanitised against what was sent, reduced to the first reply per order,
-and only orders not labelled by an earlier batch are written under the batch id. A replayed
-batch reads the labels of earlier batches only, so it rewrites exactly what it wrote before.
+Each micro-batch is sanitised against what was sent, reduced to the earliest reply per order and written under
+the batch id, so a replayed batch rewrites exactly what it wrote before. The label of an order is the earliest
+of its written replies: one made later never changes it, whenever it arrives.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlens.operators.reviews import LABEL_COLUMNS, first_labels, sanitise_labels
+from marketlens.operators.reviews import earliest_replies, first_labels, sanitise_labels
 from marketlens.session import state_dir
 from marketlens.settings import DEFAULT
 from marketlens.sources.tables import read_table
@@ -23,11 +22,7 @@ def label_replies_stream_merge(spark: SparkSession, folder: str, state_root: str
     stream = read_stream(spark, folder, "label_replies")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = first_labels(sanitise_labels(requests, batch, DEFAULT))
-        if batch_id:  # every earlier batch has written its folder
-            done = spark.read.parquet(*(batch_folder(root, earlier) for earlier in range(batch_id))).select("order_id")
-            new = new.join(done, "order_id", "left_anti")
-        new.select(*LABEL_COLUMNS).write.mode("overwrite").parquet(batch_folder(root, batch_id))
+        earliest_replies(sanitise_labels(requests, batch, DEFAULT)).write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
     run_until_caught_up(stream.writeStream.foreachBatch(write_batch), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/batches").select(*LABEL_COLUMNS)
+    return first_labels(spark.read.parquet(f"{root}/batches"))
