@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from marketlens.operators.clean import distinct_items, distinct_orders, item_totals
+from marketlens.plans.labels import merge_labels
 from marketlens.streaming.labels import label_replies_stream_merge
 from marketlens.streaming.purchases import purchases_stream_daily
 from marketlens.streaming.reviews import reviews_stream_latest
@@ -59,13 +60,14 @@ def test_reviews_stream_latest_ignores_arrival_order(spark, sf001, tmp_path):
     assert got == want
 
 
-def test_label_stream_is_append_once(spark, sf001, tmp_path):
+def test_label_stream_ignores_arrival_order(spark, sf001, tmp_path):
     folder = tmp_path / "tables"
     folder.mkdir()
-    _split_table(sf001, folder, "label_replies", 2)
+    replies = pq.read_table(f"{sf001}/label_replies.parquet").sort_by([("replied_at", "descending")])
+    pq.write_table(replies, f"{tmp_path}/label_replies.parquet")
+    _split_table(tmp_path, folder, "label_replies", 2)
     pq.write_table(pq.read_table(f"{sf001}/label_requests.parquet"), f"{folder}/label_requests.parquet")
     state = str(tmp_path / "s")
     first = sorted(tuple(r) for r in label_replies_stream_merge(spark, str(folder), state).collect())
-    ids = [r[0] for r in first]
-    assert len(ids) == len(set(ids))
+    assert first == sorted(tuple(r) for r in merge_labels(spark, sf001).collect())
     assert sorted(tuple(r) for r in label_replies_stream_merge(spark, str(folder), state).collect()) == first
