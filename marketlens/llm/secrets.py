@@ -29,11 +29,19 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A key reaches to its END line or, where that is missing, as far as its headers and base64 lines go. Line breaks
+# may be escaped or lost. Repeats are possessive: Java's regular expressions then take texts of any length.
+_BREAK = r"""(?:[\s>"']|\\[nr])*+"""
+_KEY_LINES = (rf"(?:{_BREAK}[A-Za-z-]++:\x20?[^\s\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+=*+)++"
+              rf"""(?:{_BREAK}[A-Za-z0-9+/]++(?:=++|(?=[\r\n"'\\]|\z)))?+""")
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+               rf"(?:(?>[\s\S]*?-----)END [A-Z ]{{0,40}}PRIVATE KEY-----|{_KEY_LINES})?+")
+
 RULES = (
     Rule("assign", 1, r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", 1, r"(?<![0-9a-f])[0-9a-f]{32,}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", 2, PRIVATE_KEY),
     Rule("github", 1, r"gh[opsur]_[A-Za-z0-9]{36,}"),
 )
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,rule:string>>"
