@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import bpe, decontaminate, near_copies, secrets, toxicity
 from marketlens.llm.common import read, saved
-from marketlens.llm.queries import toxicity_network, vocabulary
+from marketlens.llm.queries import vocabulary, with_toxicity
 from marketlens.session import work_dir
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays under the threshold of their language."""
-    network = toxicity_network(docs, read(spark, sf_dir, "labels"))
-    return toxicity.score(docs, network).where(~toxicity.is_toxic(network)).select(docs.columns)
+    scored, network = with_toxicity(docs, read(spark, sf_dir, "labels"), *docs.columns)
+    return scored.where(~toxicity.is_toxic(network)).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import bpe, decontaminate, language, near_copies, nearest, repeated_bytes, repeated_words, secrets, toxicity, warc
-from marketlens.llm.common import held_out, read
+from marketlens.llm.common import held_out, read, saved
 from marketlens.session import work_dir
 
 
@@ -37,18 +37,28 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "lang_accepted")
 
 
-def toxicity_network(docs: DataFrame, labels: DataFrame) -> toxicity.Network:
-    """The network trained on the labelled documents that are not held out."""
+def with_toxicity(docs: DataFrame, labels: DataFrame, *columns: str) -> tuple[DataFrame, toxicity.Network]:
+    """``columns`` of ``docs`` with ``toxicity``, the probability that a text is toxic, and the network that gave it.
+
+    The network is trained on a sample of the labelled documents that are not held out; all others of them
+    choose its thresholds. Each text is scored once, and only scores are joined to labels.
+    """
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.fit(docs.where(~held_out()).select("doc_id", "text", "lang").join(known, "doc_id"))
+    content = ("doc_id", "text", "lang")
+    first = toxicity.fit(docs.where(~held_out()).select(*content).join(known, "doc_id"))
+    unseen = ~held_out() & F.col("text").isNotNull() & (toxicity.place(*content) >= first.sampled)
+    scored = toxicity.score(docs.withColumn("_unseen", unseen), first)
+    scored = saved(scored.select(*dict.fromkeys([*columns, "doc_id", "lang", "_unseen", "toxicity"])), "toxicity")
+    network = toxicity.calibrated(first, scored.where("_unseen").select("doc_id", "lang", "toxicity").join(known, "doc_id"))
+    score = toxicity.moved(F.col("toxicity"), network.offset - first.offset)
+    return scored.withColumn("toxicity", score).select(*dict.fromkeys([*columns, "toxicity"])), network
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic."""
-    docs = read(spark, folder, "documents")
-    network = toxicity_network(docs, read(spark, folder, "labels"))
-    scored = toxicity.score(docs.select("doc_id", "text", held_out().alias("held_out")), network, to="score")
-    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    scored, _ = with_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"), "doc_id")
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ response of each filter is kept, and a logistic layer turns these responses into
 runs in numpy on a bounded sample of labelled documents; the network then scores every document in
 parallel. Whole texts are read, however long.
 
-Where a yes or no is needed, each language has its own threshold, found on sampled documents that the
+Where a yes or no is needed, each language has its own threshold, found on all labelled documents that the
 training did not use. The scores themselves see nothing but the text.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from marketlens.llm.common import schema_with
 WORDS = re.compile(r"\w+")
 BUCKETS, WIDTHS, GROUPS = 1 << 16, (1, 2, 3), (3, 4, 5, 6)
 REMEMBERED_WORDS = 150_000
+PLACES = 1_000_000
+STEPS = 100  # steps of a score's log odds per unit, when scores are counted
 
 
 def table_rows(word: str) -> list[int]:
@@ -92,6 +94,8 @@ class Network:
     offset: float
     default_threshold: float
     thresholds: dict[str, float] = field(default_factory=dict)
+    checked: list[tuple[str, float, int, int]] = field(default_factory=list)  # language, score, toxic and clean texts
+    sampled: int = 0  # rows whose place is lower were in the sample
 
     def responses(self, held: Rows) -> np.ndarray:
         """What each word adds to each filter at each offset, side by side."""
@@ -130,16 +134,39 @@ class Scorer:
         return self.network.score(found, self.responses)
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray, fallback: float) -> float:
-    """The score from which calling a text toxic gives the best F1; ``fallback`` if a class is missing."""
-    if labels.sum() < 5 or labels.all():
+def best_threshold(scores: np.ndarray, toxic: np.ndarray, clean: np.ndarray, fallback: float) -> float:
+    """The score from which calling a text toxic gives the best F1; ``fallback`` if a class is missing.
+
+    ``toxic`` and ``clean`` count the texts of each score.
+    """
+    if toxic.sum() < 5 or not clean.sum():
         return fallback
-    order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
+    levels, at = np.unique(-scores, return_inverse=True)
+    hits = np.cumsum(np.bincount(at, toxic))
+    f1 = 2 * hits / (hits + np.cumsum(np.bincount(at, clean)) + hits[-1])
     last = int(np.argmax(f1))
-    below = scores[order[last + 1]] if last + 1 < len(order) else 0.0
-    return float((scores[order[last]] + below) / 2)
+    below = -levels[last + 1] if last + 1 < len(levels) else 0.0
+    return float((below - levels[last]) / 2)
+
+
+def moved(score: np.ndarray | Column, by: float) -> np.ndarray | Column:
+    """Scores, as numbers or a column, after ``by`` is added to the network's offset."""
+    return score / (score + (1 - score) * float(np.exp(-by)))
+
+
+def with_thresholds(network: Network, counts: list[tuple[str, float, int, int]]) -> Network:
+    """The network with its offset and thresholds chosen from counts of toxic and clean texts by language and score.
+
+    The offset is set so that the default threshold is the best cut over all languages together.
+    """
+    spoken, scores, toxic, clean = map(np.array, zip(*counts))
+    threshold = network.default_threshold
+    cut = np.clip(best_threshold(scores, toxic, clean, threshold), 1e-4, 1 - 1e-4)
+    by = float(np.log(threshold / (1 - threshold)) - np.log(cut / (1 - cut)))
+    scores = moved(scores, by)
+    thresholds = {str(s): best_threshold(*(a[spoken == s] for a in (scores, toxic, clean)), threshold) for s in np.unique(spoken)}
+    return replace(network, offset=network.offset + by, thresholds=thresholds,
+                   checked=list(zip(spoken.tolist(), scores.tolist(), toxic.tolist(), clean.tolist())))
 
 
 def committee(members: list[Network]) -> Network:
@@ -159,10 +186,9 @@ def committee(members: list[Network]) -> Network:
 
 def train(texts: list[str | None], labels: list[int], languages: list[str | None], members: int = 2, filters: int = 8,
           size: int = 8, steps: int = 320, rate: float = 0.01, threshold: float = 0.3, seed: int = 7) -> Network:
-    """Fit a committee of networks on 80 % of the texts; the rest choose the passes to keep and the thresholds.
+    """Fit a committee of networks on 80 % of the texts; the rest choose the passes to keep and first thresholds.
 
     One network trained on few texts misses signs that another finds, hence several with other first values.
-    The last layer's offset is set so that ``threshold`` is the best cut over all languages together.
     Without texts of both classes every text gets the share of toxic ones.
     """
     rng = np.random.default_rng(seed)
@@ -202,13 +228,8 @@ def train(texts: list[str | None], labels: list[int], languages: list[str | None
         return best
 
     best = committee([member() for _ in range(members)])
-    responses = best.responses(seen)
-    cut = np.clip(best_threshold(best.score(aside, responses), told, threshold), 1e-4, 1 - 1e-4)
-    best.offset += float(np.log(threshold / (1 - threshold)) - np.log(cut / (1 - cut)))
-    scores = best.score(aside, responses)
-    spoken = np.array([languages[i] or "" for i in checked])
-    best.thresholds = {str(s): best_threshold(scores[spoken == s], told[spoken == s], threshold) for s in np.unique(spoken)}
-    return best
+    scores = best.score(aside, best.responses(seen)).tolist()
+    return with_thresholds(best, [(languages[i] or "", score, int(y[i]), int(1 - y[i])) for i, score in zip(checked, scores)])
 
 
 def first_values(rng: np.random.Generator, filters: int, size: int, share: float) -> dict[str, np.ndarray]:
@@ -264,6 +285,11 @@ def gradients(p: dict[str, np.ndarray], texts: list[np.ndarray], y: np.ndarray,
     return out
 
 
+def place(*columns: str) -> Column:
+    """Where a row stands, from 0 to ``PLACES``, when a sample is taken; its content decides."""
+    return F.pmod(F.xxhash64(*columns), F.lit(PLACES))
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", lang: str = "lang", documents: int = 3200,
         threshold: float = 0.3) -> Network:
     """Train on a sample of about ``documents`` labelled rows, or on all if there are fewer.
@@ -272,11 +298,28 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", lang: str
     Spark can thus choose the texts before the join, and no other text is shuffled or leaves its executor.
     """
     known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    share = documents / max(documents, known.count())
-    chosen = known.where(F.pmod(F.xxhash64(*labelled.drop(label).columns), F.lit(1_000_000)) < int(share * 1_000_000))
+    sampled = int(documents / max(documents, known.count()) * PLACES)
+    chosen = known.where(place(*labelled.drop(label).columns) < sampled)
     rows = chosen.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(lang).alias("lang"))
     sample = sorted(map(tuple, rows.collect()), key=lambda row: (row[0], row[1], row[2] or ""))
-    return train(*([row[i] for row in sample] for i in range(3)), threshold=threshold)
+    return replace(train(*([row[i] for row in sample] for i in range(3)), threshold=threshold), sampled=sampled)
+
+
+def calibrated(network: Network, scored: DataFrame, label: str = "toxic", lang: str = "lang", score_column: str = "toxicity") -> Network:
+    """The network with thresholds that also rest on ``scored``: labelled rows outside the sample, with its scores.
+
+    Spark counts them by language and fine step of the score, so any number of rows can take part. A network
+    that gives all texts one score stays as it is.
+    """
+    if not network.weights.any():
+        return network
+    inside = F.greatest(F.least(F.col(score_column), F.lit(1 - 1e-9)), F.lit(1e-9))
+    step = F.round(F.log(inside / (1 - inside)) * STEPS).cast("int")
+    toxic = F.col(label).cast("int")
+    counts = scored.groupBy(F.coalesce(lang, F.lit("")).alias("lang"), step.alias("step")).agg(
+        F.sum(toxic).alias("toxic"), F.sum(1 - toxic).alias("clean"))
+    more = [(row["lang"], float(1 / (1 + np.exp(-row["step"] / STEPS))), row["toxic"], row["clean"]) for row in counts.collect()]
+    return with_thresholds(network, network.checked + more)
 
 
 def score(docs: DataFrame, network: Network, text: str = "text", to: str = "toxicity") -> DataFrame:

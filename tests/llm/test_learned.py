@@ -1,4 +1,5 @@
 import os
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -36,3 +37,24 @@ def test_network_without_labels_gives_one_score():
     for labels in ([], [0, 0, 0]):
         net = toxicity.train(["a", None, "c"][:len(labels)], labels, ["en"] * len(labels))
         assert len(set(toxicity.Scorer(net)(["a", "b c d", None]).tolist())) == 1
+
+
+def test_thresholds_rest_on_all_labels_outside_the_training(spark, monkeypatch):
+    # Insults made up for the test; the sample holds too few of the language xx for a threshold of its own.
+    rows = [(i, f"some plain words number {i}" + (" zorgblat" if i % 4 == 0 else ""), "xx" if i % 50 == 0 else "en", int(i % 4 == 0)) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    monkeypatch.setattr(toxicity, "fit", partial(toxicity.fit, documents=400))
+    scored, net = queries.with_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), "doc_id", "lang")
+    counted = sum(toxic + clean for _, _, toxic, clean in net.checked)
+    assert counted > 1500 and net.thresholds["xx"] != net.default_threshold
+    assert sum(r.flagged == (r.doc_id % 4 == 0) for r in scored.select("doc_id", toxicity.is_toxic(net).alias("flagged")).collect()) >= 2950
+
+
+def test_language_with_low_scores_gets_a_low_threshold(spark):
+    net = toxicity.train([f"word {i % 2}" for i in range(200)], [i % 2 for i in range(200)], ["en"] * 200)
+    rows = [("en", 0.9, 1), ("en", 0.1, 0)] * 200 + [("xx", 0.05, 1), ("xx", 0.01, 0)] * 20
+    scored = spark.createDataFrame(rows, "lang string, toxicity double, toxic int")
+    after = toxicity.calibrated(net, scored)
+    now = scored.withColumn("toxicity", toxicity.moved(F.col("toxicity"), after.offset - net.offset))
+    assert now.where(toxicity.is_toxic(after) != (F.col("toxic") == 1)).count() == 0
+    assert scored.where(toxicity.is_toxic(net) != (F.col("toxic") == 1)).count() == 20
