@@ -185,7 +185,7 @@ def committee(members: list[Network]) -> Network:
 
 
 def train(texts: list[str | None], labels: list[int], languages: list[str | None], members: int = 2, filters: int = 8,
-          size: int = 8, steps: int = 320, rate: float = 0.01, threshold: float = 0.3, seed: int = 7) -> Network:
+          size: int = 8, steps: int = 500, rate: float = 0.01, threshold: float = 0.3, seed: int = 7) -> Network:
     """Fit a committee of networks on 80 % of the texts; the rest choose the passes to keep and first thresholds.
 
     One network trained on few texts misses signs that another finds, hence several with other first values.
@@ -290,7 +290,7 @@ def place(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(PLACES))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", lang: str = "lang", documents: int = 3200,
+def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", lang: str = "lang", documents: int = 5000,
         threshold: float = 0.3) -> Network:
     """Train on a sample of about ``documents`` labelled rows, or on all if there are fewer.
 
