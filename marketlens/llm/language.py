@@ -24,20 +24,22 @@ UNKNOWN = "und"
 
 def sample_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang", documents: int = 400,
                         size: int = 100_000) -> dict[str, bytes]:
-    """Dictionary content per language from at most ``documents`` texts of each, ``size`` bytes in all.
+    """Dictionary content per language from at most ``documents`` different texts of each, ``size`` bytes in all.
 
     The texts are those with the smallest hashes, so the choice depends on neither order nor partitions.
-    Every text gives an equal share. Rows without a language or a text are left out.
+    Every text gives an equal share; texts that begin with the same share count as one. Rows without
+    a language or a text are left out.
     """
     share = size // documents
     rows = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
-        F.col(lang).alias("lang"), F.xxhash64(text).alias("order"), F.substring(text, 1, share).alias("part"))
+        F.col(lang).alias("lang"), F.xxhash64(text).alias("order"), F.substring(F.col(text).cast("binary"), 1, share).alias("part"))
+    different = rows.groupBy("lang", "part").agg(F.min("order").alias("order"))
     by_hash = Window.partitionBy("lang").orderBy("order", "part")
-    chosen = rows.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents)
+    chosen = different.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents)
     parts: dict[str, list[bytes]] = {}
     for row in chosen.orderBy("lang", "place").collect():
-        parts.setdefault(row["lang"], []).append(row["part"].encode("utf-8")[:share])
-    return {language: b"\n".join(dict.fromkeys(found)) for language, found in parts.items()}
+        parts.setdefault(row["lang"], []).append(bytes(row["part"]))
+    return {language: b"\n".join(found) for language, found in parts.items()}
 
 
 @lru_cache(maxsize=2)

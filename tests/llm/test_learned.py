@@ -21,6 +21,12 @@ def test_language_of_odd_texts(spark):
     assert language.sample_dictionaries(docs.limit(0).withColumn("lang", F.lit("a"))) == {}
 
 
+def test_copies_take_one_place_in_a_language_sample(spark):
+    docs = spark.createDataFrame([(f"é text {i % 10}", "xx") for i in range(100)], "text string, lang string")
+    found = language.sample_dictionaries(docs, documents=4, size=400)["xx"].split(b"\n")
+    assert len(set(found)) == 4 == len(found)
+
+
 def test_network_learns_words_it_has_to_find(spark):
     # Insults made up for the test.
     texts = [f"some plain words number {i} of text you" + (" zorgblat" if i % 4 == 0 else "") for i in range(1200)]
