@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, decontaminate, language, near_copies, nearest, repeated_bytes, repeated_words, secrets, toxicity, warc
+from marketlens.llm import bpe, decontaminate, language, near_copies, nearest, quality, repeated_bytes, repeated_words, secrets, toxicity, warc
 from marketlens.llm.common import held_out, read, saved
 from marketlens.session import work_dir
 
@@ -119,3 +119,12 @@ def without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies of every document, with its number of links to other texts and of equal ones."""
     return near_copies.classes(read(spark, folder, "documents")).drop("row", "is_first")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality figures of every document and whether it passes all quality rules."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality.cascade(docs, quality.by_rejections_per_cost(docs, measures=measures), measures)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", *measures, failed.alias("base_failed"), (~failed & F.col("rejected_by").isNull()).alias("kept"))
