@@ -43,12 +43,11 @@ def test_cascade_keeps_what_passes_every_rule_in_any_order(spark):
     assert sorted(passed, key=str) == [8, None, None]
 
 
-def slow(text):
-    sum(range(20_000))
-    return text.n_words > 5
-
-
 def test_order_follows_rejections_per_cost(spark):
+    def slow(text):
+        sum(range(20_000))
+        return text.n_words > 5
+
     rules = [Rule("never", lambda t: False), Rule("slow", slow), Rule("quick", lambda t: len(t.text) > 5), Rule("rare", lambda t: t.text == "7 7 7 7 7 7")]
     docs = spark.createDataFrame([(i, f"{i} " * 5 + str(i)) for i in range(200)], "doc_id long, text string")
     assert [rule.name for rule in by_rejections_per_cost(docs, rules)][0] == "quick"
