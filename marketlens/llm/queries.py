@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, decontaminate, language, near_copies, nearest, quality, repeated_bytes, repeated_words, secrets, toxicity, warc
+from marketlens.llm import bpe, codes, decontaminate, language, near_copies, nearest, quality, repeated_bytes, repeated_words, secrets, toxicity, warc
 from marketlens.llm.common import held_out, read, saved
 from marketlens.session import work_dir
 
@@ -128,3 +129,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.cascade(docs, quality.by_rejections_per_cost(docs, measures=measures), measures)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", *measures, failed.alias("base_failed"), (~failed & F.col("rejected_by").isNull()).alias("kept"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all usable embeddings with their errors, also summed by label, and a digest of the codebooks."""
+    coded, codebooks = codes.compress(read(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    coded = saved(coded, "vector-codes")
+    by_label = saved(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors").withColumnRenamed("label", "of")
+    numbers = ",".join(str(value) for book in codebooks for value in book.ravel().tolist())
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
