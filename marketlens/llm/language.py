@@ -19,23 +19,30 @@ from pyspark.sql.window import Window
 
 from marketlens.llm.common import map_batches, schema_with
 
-UNKNOWN = "und"
+UNKNOWN, PLACES = "und", 1 << 40
 
 
 def sample_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang", documents: int = 400,
                         size: int = 100_000) -> dict[str, bytes]:
     """Dictionary content per language from at most ``documents`` different texts of each, ``size`` bytes in all.
 
-    The texts are those with the smallest hashes, so the choice depends on neither order nor partitions.
-    Every text gives an equal share; texts that begin with the same share count as one. Rows without
-    a language or a text are left out.
+    Every text gives an equal share, its beginning; texts that begin alike count as one. The shares with the
+    smallest hashes are taken, so the choice depends on neither order nor partitions. How many different ones a
+    language has is estimated first, and only those whose hash is small enough to be chosen are sorted. Rows
+    without a language or a text are left out.
     """
     share = size // documents
     rows = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
-        F.col(lang).alias("lang"), F.xxhash64(text).alias("order"), F.substring(F.col(text).cast("binary"), 1, share).alias("part"))
-    different = rows.groupBy("lang", "part").agg(F.min("order").alias("order"))
+        F.col(lang).alias("lang"), F.substring(F.col(text).cast("binary"), 1, share).alias("part"))
+    rows = rows.withColumn("order", F.pmod(F.xxhash64("part"), F.lit(PLACES)))
+    different = {row["lang"]: row["n"] for row in rows.groupBy("lang").agg(F.approx_count_distinct("order").alias("n")).collect()}
+    if not different:
+        return {}
+    # Twice as many as needed pass on average, so that chance and the estimate's error leave enough.
+    limits = F.create_map(*(F.lit(value) for language, n in different.items() for value in (language, int(min(1.0, 2 * documents / n) * PLACES))))
+    few = rows.where(F.col("order") < limits[F.col("lang")]).distinct()
     by_hash = Window.partitionBy("lang").orderBy("order", "part")
-    chosen = different.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents)
+    chosen = few.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents)
     parts: dict[str, list[bytes]] = {}
     for row in chosen.orderBy("lang", "place").collect():
         parts.setdefault(row["lang"], []).append(bytes(row["part"]))

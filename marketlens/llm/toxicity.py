@@ -3,8 +3,8 @@
 A word's embedding is the mean of table rows found by hashing the word and its letter groups, so unseen
 forms of a word resemble it. Filters that span one, two and three words slide over the text, the strongest
 response of each filter is kept, and a logistic layer turns these responses into a probability. Training
-runs in numpy on a bounded sample of labelled documents; the network then scores every document in
-parallel. Whole texts are read, however long.
+runs in numpy, inside tasks, on a bounded sample of labelled documents; the network then scores every
+document in parallel. Whole texts are read, however long.
 
 Where a yes or no is needed, each language has its own threshold, found on all labelled documents that the
 training did not use. The scores themselves see nothing but the text.
@@ -12,12 +12,14 @@ training did not use. The scores themselves see nothing but the text.
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -170,7 +172,7 @@ def with_thresholds(network: Network, counts: list[tuple[str, float, int, int]])
 
 
 def committee(members: list[Network]) -> Network:
-    """One network that holds all members side by side and averages their evidence."""
+    """One network that holds all members side by side and averages their evidence, also on the texts set aside."""
     k, size = len(members), members[0].table.shape[1]
     filters = []
     for width, parts in zip(WIDTHS, zip(*(m.filters for m in members))):
@@ -180,26 +182,39 @@ def committee(members: list[Network]) -> Network:
             wide[:, i, :, i] = part.reshape(width, size, -1)
         filters.append(wide.reshape(width * k * size, -1))
     weights = np.stack([m.weights.reshape(len(WIDTHS), -1) for m in members], axis=1).ravel() / k
-    return Network(np.hstack([m.table for m in members]), filters, [np.hstack(b) for b in zip(*(m.biases for m in members))],
-                   weights, float(np.mean([m.offset for m in members])), members[0].default_threshold)
+    scores = np.clip([[text[1] for text in m.checked] for m in members], 1e-12, 1 - 1e-12)
+    together = 1 / (1 + np.exp(-np.log(scores / (1 - scores)).mean(axis=0)))
+    checked = [(lang, float(score), toxic, clean) for (lang, _, toxic, clean), score in zip(members[0].checked, together)]
+    network = Network(np.hstack([m.table for m in members]), filters, [np.hstack(b) for b in zip(*(m.biases for m in members))],
+                      weights, float(np.mean([m.offset for m in members])), members[0].default_threshold)
+    return with_thresholds(network, checked) if checked else network
 
 
-def train(texts: list[str | None], labels: list[int], languages: list[str | None], members: int = 2, filters: int = 8,
-          size: int = 8, steps: int = 500, rate: float = 0.01, threshold: float = 0.3, seed: int = 7) -> Network:
-    """Fit a committee of networks on 80 % of the texts; the rest choose the passes to keep and first thresholds.
+def train(texts: list[str | None], labels: list[int], languages: list[str | None], members: int = 2) -> Network:
+    """Fit a committee of networks here, one after another, and choose first thresholds for it.
 
     One network trained on few texts misses signs that another finds, hence several with other first values.
-    Without texts of both classes every text gets the share of toxic ones.
     """
-    rng = np.random.default_rng(seed)
+    return committee([train_member(texts, labels, languages, number) for number in range(members)])
+
+
+def train_member(texts: list[str | None], labels: list[int], languages: list[str | None], number: int = 0, filters: int = 8,
+                 size: int = 8, steps: int = 500, rate: float = 0.01, threshold: float = 0.3, seed: int = 7) -> Network:
+    """Fit one network on 80 % of the texts; the rest, the same for each ``number``, choose the pass to keep.
+
+    The scores of the texts set aside are returned in ``checked``. Without texts of both classes every text gets the
+    share of toxic ones.
+    """
     words = Words()
     found, y = [words.of(t) for t in texts], np.array(labels, np.float32)
     held = Rows(words.rows)
-    order = rng.permutation(len(found))
+    order = np.random.default_rng(seed).permutation(len(found))
+    rng = np.random.default_rng((seed, number))
     fitted, checked = order[len(order) // 5:], order[:len(order) // 5]
     share = float(np.clip(y.mean(), 1e-3, 1 - 1e-3)) if len(y) else 1e-3
+    p = first_values(rng, filters, size, share)
     if not 0 < y[fitted].sum() < len(fitted) or not len(checked):
-        constant = as_network(first_values(rng, filters, size, share), threshold)
+        constant = as_network(p, threshold)
         constant.weights[:] = 0
         return constant
     # The words of the texts set aside, numbered anew, so that checking them leaves the others out.
@@ -207,29 +222,23 @@ def train(texts: list[str | None], labels: list[int], languages: list[str | None
     aside = np.split(local, np.cumsum([len(found[i]) for i in checked])[:-1])
     seen, told = Rows([words.rows[i] for i in used]), y[checked]
 
-    def member() -> Network:
-        """Fit one network with Adam and keep the pass with the least loss on the texts set aside."""
-        p = first_values(rng, filters, size, share)
-        moments = {k: (np.zeros_like(a), np.zeros_like(a)) for k, a in p.items()}
-        best, least, step, batches = as_network(p, threshold), np.inf, 0, max(1, len(fitted) // 64)
-        for _ in range(-(-steps // batches)):
-            for part in np.array_split(rng.permutation(fitted), batches):
-                step += 1
-                for name, g in gradients(p, [found[i] for i in part], y[part], held).items():
-                    m, v = moments[name]
-                    m += 0.1 * (g - m)
-                    v += 0.001 * (g * g - v)
-                    p[name] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-            now = as_network(p, threshold)
-            scores = np.clip(now.score(aside, now.responses(seen)), 1e-6, 1 - 1e-6)
-            loss = -np.mean(np.where(told > 0, np.log(scores), np.log(1 - scores)))
-            if loss < least:
-                best, least = now, loss
-        return best
-
-    best = committee([member() for _ in range(members)])
-    scores = best.score(aside, best.responses(seen)).tolist()
-    return with_thresholds(best, [(languages[i] or "", score, int(y[i]), int(1 - y[i])) for i, score in zip(checked, scores)])
+    moments = {k: (np.zeros_like(a), np.zeros_like(a)) for k, a in p.items()}
+    best, least, step, batches = as_network(p, threshold), np.inf, 0, max(1, len(fitted) // 64)
+    for _ in range(-(-steps // batches)):
+        for part in np.array_split(rng.permutation(fitted), batches):
+            step += 1
+            for name, g in gradients(p, [found[i] for i in part], y[part], held).items():
+                m, v = moments[name]
+                m += 0.1 * (g - m)
+                v += 0.001 * (g * g - v)
+                p[name] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+        now = as_network(p, threshold)
+        scores = np.clip(now.score(aside, now.responses(seen)), 1e-6, 1 - 1e-6)
+        loss = -np.mean(np.where(told > 0, np.log(scores), np.log(1 - scores)))
+        if loss < least:
+            least = loss
+            best = replace(now, checked=[(languages[i] or "", float(score), int(y[i]), int(1 - y[i])) for i, score in zip(checked, scores)])
+    return best
 
 
 def first_values(rng: np.random.Generator, filters: int, size: int, share: float) -> dict[str, np.ndarray]:
@@ -291,18 +300,27 @@ def place(*columns: str) -> Column:
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", lang: str = "lang", documents: int = 5000,
-        threshold: float = 0.3) -> Network:
+        members: int = 2) -> Network:
     """Train on a sample of about ``documents`` labelled rows, or on all if there are fewer.
 
     The hash of a row without its label decides whether it is in the sample. Where labels were joined to texts,
-    Spark can thus choose the texts before the join, and no other text is shuffled or leaves its executor.
+    Spark can thus choose the texts before the join, and no other text is shuffled or leaves its executor. Each
+    network is trained in a task of its own; only their parameters come back.
     """
     known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
     sampled = int(documents / max(documents, known.count()) * PLACES)
     chosen = known.where(place(*labelled.drop(label).columns) < sampled)
-    rows = chosen.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(lang).alias("lang"))
-    sample = sorted(map(tuple, rows.collect()), key=lambda row: (row[0], row[1], row[2] or ""))
-    return replace(train(*([row[i] for row in sample] for i in range(3)), threshold=threshold), sampled=sampled)
+    rows = chosen.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(lang).alias("lang"),
+                         F.explode(F.sequence(F.lit(0), F.lit(members - 1))).alias("number"))
+
+    def run(sample: pd.DataFrame) -> pd.DataFrame:
+        number = int(sample["number"].iloc[0])
+        ordered = sorted(zip(sample["text"], sample["label"], sample["lang"]), key=lambda row: (row[0], row[1], row[2] or ""))
+        return pd.DataFrame({"number": [number], "network": [pickle.dumps(train_member(*map(list, zip(*ordered)), number=number))]})
+
+    found = rows.repartitionByRange(members, "number").groupBy("number").applyInPandas(run, "number int, network binary").collect()
+    networks = [pickle.loads(row["network"]) for row in sorted(found, key=lambda row: row["number"])]
+    return replace(committee(networks) if networks else train([], [], []), sampled=sampled)
 
 
 def calibrated(network: Network, scored: DataFrame, label: str = "toxic", lang: str = "lang", score_column: str = "toxicity") -> Network:
