@@ -41,6 +41,13 @@ class Warehouse:
 
         return build_mart(self.clean, self.settings)
 
+    @classmethod
+    def of_tables(cls, spark: SparkSession, tables: dict[str, DataFrame], settings: Settings = DEFAULT) -> "Warehouse":
+        """A warehouse over raw tables that are already DataFrames, such as those of one delivery."""
+        w = cls(spark, "", settings)
+        w._raw = dict(tables)
+        return w
+
     @classmethod
     def from_refresh(cls, spark: SparkSession, root: str, settings: Settings = DEFAULT) -> "Warehouse":
         """A warehouse over the layers a full refresh wrote under ``root``: queries read the
