@@ -29,19 +29,3 @@ def schema_listing(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
     """One line per table: ``name(col type, ...)``, from the DataFrames' schemas (no data read)."""
     rows = [(name, f"{name}({', '.join(f'{c} {t}' for c, t in df.dtypes)})") for name, df in sorted(tables.items())]
     return spark.createDataFrame(rows, "table_name string, listing string")
-
-
-def accuracy_by_level(answers: DataFrame) -> DataFrame:
-    """Execution accuracy per difficulty level and in total (level null), with and without context.
-
-    ``answers`` has one row per (question, level) with boolean ``correct_with_context`` and
-    ``correct_without_context``.
-    """
-    g = answers.rollup("level").agg(
-        F.count(F.lit(1)).alias("questions"),
-        F.count(F.when(F.col("correct_with_context"), 1)).alias("correct_with_context"),
-        F.count(F.when(F.col("correct_without_context"), 1)).alias("correct_without_context"))
-    return g.withColumns({
-        "accuracy_with_context_pct": F.round(100 * F.col("correct_with_context") / F.col("questions"), 1),
-        "accuracy_without_context_pct": F.round(100 * F.col("correct_without_context") / F.col("questions"), 1),
-    })

@@ -47,11 +47,12 @@ DEFAULT_QUOTAS = {"definition": 4, "table": 4, "example": 4}
 
 
 def topk_per_kind(kb: DataFrame, quotas: dict | None = None) -> DataFrame:
+    """The nearest documents of each kind for every question; questions with a null or zero vector are left out."""
     quotas = quotas or DEFAULT_QUOTAS
     index = knowledge_index_build(kb).select("entry_id")
     docs = kb.join(index, "entry_id").select("entry_id", "kind", "embedding")
     bundle = docs.agg(F.collect_list(F.struct("entry_id", "kind", "embedding")).alias("docs"))
-    q = kb.where((F.col("kind") == "question") & F.col("embedding").isNotNull()).select(
+    q = kb.where((F.col("kind") == "question") & F.col("embedding").isNotNull() & (_norm(F.col("embedding")) > 0)).select(
         F.col("entry_id").alias("question_id"), F.col("embedding").alias("qv"))
     j = q.withColumn("_k", F.lit(1)).join(F.broadcast(bundle.withColumn("_k", F.lit(1))), "_k")
     qn = _norm(F.col("qv"))
@@ -70,41 +71,3 @@ def topk_per_kind(kb: DataFrame, quotas: dict | None = None) -> DataFrame:
                             ).cast("int").alias("kind_rank"),
         F.row_number().over(Window.partitionBy("question_id").orderBy(F.col("_score").desc(), "entry_id")
                             ).cast("int").alias("overall_rank"))
-
-
-def normalised(col: Column, dtype: str) -> Column:
-    """Comparable text of a result value: numbers to 2 dp, dates as YYYY-MM-DD, text trimmed."""
-    if dtype in ("int", "bigint", "smallint", "tinyint", "float", "double") or dtype.startswith("decimal"):
-        return F.format_string("%.2f", F.round(col.cast("double"), 2))
-    if dtype in ("date", "timestamp", "timestamp_ntz"):
-        return F.date_format(col, "yyyy-MM-dd")
-    if dtype == "boolean":
-        return col.cast("string")
-    # Year-month text stands for the first of the month.
-    c = F.trim(col.cast("string"))
-    return F.when(c.rlike(r"^\d{4}-\d{2}$"), F.concat(c, F.lit("-01"))).otherwise(c)
-
-
-def _row_keys(df: DataFrame, columns: list[str]) -> DataFrame:
-    types = dict(df.dtypes)
-    vals = [F.coalesce(normalised(F.col(c), types[c]), F.lit("\u0000null")) for c in columns]
-    return df.select(F.array_sort(F.array(*vals)).alias("row"))
-
-
-def result_equivalence(expected: DataFrame, generated: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Same number of rows and each expected row matched by its own generated row.
-
-    Rows compare as the sorted multiset of their normalised values; the generated result may
-    carry extra columns when ``columns`` names the generated columns to compare. The match is
-    an exact bag comparison: counts per distinct row key, joined on the key.
-    """
-    gen_cols = columns or generated.columns
-    e = _row_keys(expected, expected.columns).groupBy("row").agg(F.count(F.lit(1)).alias("ne"))
-    g = _row_keys(generated, gen_cols).groupBy("row").agg(F.count(F.lit(1)).alias("ng"))
-    j = e.join(g, "row", "full")
-    a = j.agg(F.coalesce(F.sum("ne"), F.lit(0)).alias("expected_rows"),
-              F.coalesce(F.sum("ng"), F.lit(0)).alias("generated_rows"),
-              F.coalesce(F.sum(F.least(F.coalesce("ne", F.lit(0)), F.coalesce("ng", F.lit(0)))), F.lit(0)).alias(
-                  "covered_rows"))
-    return a.withColumn("equivalent", (F.col("expected_rows") == F.col("generated_rows"))
-                        & (F.col("covered_rows") == F.col("expected_rows")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import retrieval
+from marketlens.operators import evaluation, retrieval
 from marketlens.sources.warehouse import Warehouse
 
 
@@ -18,3 +18,20 @@ def knowledge_index_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def topk_per_kind(spark: SparkSession, folder: str) -> DataFrame:
     return retrieval.topk_per_kind(Warehouse(spark, folder).raw("kb_entries"))
+
+
+def result_equivalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each answer of the question answerer returned what was expected."""
+    return evaluation.result_equivalence(Warehouse(spark, folder).raw("assistant_answers"))
+
+
+def accuracy_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of correct answers per difficulty over all evaluation runs."""
+    questions = Warehouse(spark, folder).raw("kb_entries").where("kind = 'question'")
+    return evaluation.accuracy(result_equivalence(spark, folder), questions)
+
+
+def text_to_sql_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of correct answers per evaluation run and difficulty, to see whether the answerer gets better."""
+    questions = Warehouse(spark, folder).raw("kb_entries").where("kind = 'question'")
+    return evaluation.accuracy(result_equivalence(spark, folder), questions, "run_id")

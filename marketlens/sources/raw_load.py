@@ -40,6 +40,11 @@ def published_folder(spark: SparkSession, root: str) -> str:
     return f"{root}/{version}"
 
 
+def publish(spark: SparkSession, root: str, version: str) -> None:
+    """Make a staged version the current one."""
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{root}/_current")
+
+
 def load_raw(spark: SparkSession, source_folder: str, root: str,
              tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """Stage, reconcile and publish; returns the reconciliation report (one row per table)."""
@@ -57,8 +62,7 @@ def load_raw(spark: SparkSession, source_folder: str, root: str,
         report.append((name, source_rows, loaded_rows, "OK" if source_rows == loaded_rows else "MISMATCH"))
     out = spark.createDataFrame(report, REPORT_SCHEMA)
     if all(r[3] == "OK" for r in report):
-        spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
-            "overwrite").json(f"{root}/_current")
+        publish(spark, root, version)
     else:
         raise LoadFailed(report)
     return out

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 _S, _I, _L, _TS = T.StringType(), T.IntegerType(), T.LongType(), T.TimestampNTZType()
 _M = T.DecimalType(10, 2)
 _F = T.FloatType()
+# Rows of a query result, each a list of cells that hold a number, a text or neither.
+_CELLS = T.ArrayType(T.ArrayType(T.StructType([T.StructField("number", T.DecimalType(18, 4)), T.StructField("text", _S)])))
 
 
 def _schema(*cols) -> T.StructType:
@@ -49,6 +51,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "kb_entries": _schema(
         ("entry_id", _L), ("kind", _S), ("title", _S), ("body", _S), ("sql_text", _S),
         ("level", _S), ("embedding", T.ArrayType(_F, True))),
+    "assistant_answers": _schema(
+        ("run_id", _L), ("entry_id", _L), ("with_context", T.BooleanType()), ("error", _S),
+        ("expected_rows", _CELLS), ("generated_rows", _CELLS)),
 }
 
 # The eight order tables of the raw layer, in load order.

@@ -12,7 +12,6 @@ from marketlens.operators.forest import isolation_forest
 from marketlens.operators.model import score_metrics
 from marketlens.operators.ordered import running_sums
 from marketlens.operators.clean import latest_review
-from marketlens.operators.retrieval import result_equivalence
 
 
 def test_title_case_breaks_at_every_non_alphanumeric(spark):
@@ -95,25 +94,6 @@ def test_score_metrics_match_pairwise_auc(spark):
     assert abs(r["average_precision"] - round(ap, 4)) < 1e-9
 
 
-def test_result_equivalence_is_a_bag_comparison(spark):
-    a = spark.createDataFrame([("2018-01", 1.004), ("x ", 2.0), ("x ", 2.0)], "m string, v double")
-    b = spark.createDataFrame([("2018-01-01", 1.0), ("x", 2.0), ("x", 2.0)], "m string, v double")
-    c = spark.createDataFrame([("2018-01-01", 1.0), ("x", 2.0), ("y", 2.0)], "m string, v double")
-    assert result_equivalence(a, b).first()["equivalent"]
-    assert not result_equivalence(a, c).first()["equivalent"]
-
-
-def test_accuracy_by_level_rolls_up_to_a_total(spark):
-    from marketlens.operators.catalog import accuracy_by_level
-
-    rows = [("q1", "easy", True, False), ("q2", "easy", True, True), ("q3", "hard", False, False)]
-    df = spark.createDataFrame(rows, "id string, level string, correct_with_context boolean, "
-                                     "correct_without_context boolean")
-    got = {r["level"]: (r["questions"], r["correct_with_context"], r["correct_without_context"])
-           for r in accuracy_by_level(df).collect()}
-    assert got == {"easy": (2, 2, 1), "hard": (1, 0, 0), None: (3, 2, 1)}
-
-
 def test_csv_reader_keeps_multiline_comments_as_one_row(spark, tmp_path):
     from marketlens.sources.tables import csv_row_count
 
