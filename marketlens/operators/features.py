@@ -117,6 +117,15 @@ def late_delivery_features(m: Mart) -> DataFrame:
     )
 
 
+def state_features(m: Mart) -> DataFrame:
+    """The columns of the late-delivery features that the rule of thumb needs; no other history is built."""
+    base = materialize(feature_base(m).select("order_id", "order_date", "order_delivered_customer_date", "is_late", "customer_state"))
+    history = state_history(base, m.settings.window_start, m.settings.last_window_day).withColumnRenamed("day", "order_date")
+    return base.join(history, ["customer_state", "order_date"], "left").select(
+        "order_id", "order_date", F.to_date("order_delivered_customer_date").alias("delivered_date"), "is_late",
+        F.when(F.col("recent_orders") > 0, F.col("recent_late") / F.col("recent_orders")).alias("state_recent_late_rate"))
+
+
 def time_split(features: DataFrame, split: dt.date) -> DataFrame:
     """Test: ordered on or after the split; train: ordered and delivered before it."""
     part = (F.when(F.col("order_date") >= F.lit(split), "test")

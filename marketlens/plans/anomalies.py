@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import anomaly, kpi, rootcause
+from marketlens.sources.versions import job_table
 from marketlens.sources.warehouse import Warehouse
 
 BLACK_FRIDAY_2017 = dt.date(2017, 11, 24)
@@ -34,7 +35,8 @@ def isolation_forest_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
-    return anomaly.anomaly_detection(Warehouse(spark, folder).mart)
+    """Find the anomalies and write them in place of the earlier ones."""
+    return job_table(spark, folder, "anomalies").replace(anomaly.anomaly_detection(Warehouse(spark, folder).mart))
 
 
 def anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +66,9 @@ def segment_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomaly_root_cause(spark: SparkSession, folder: str) -> DataFrame:
-    m = Warehouse(spark, folder).mart
-    return rootcause.anomaly_drivers(m, anomaly.anomaly_detection(m))
+    """Find the segments behind each high anomaly and write them in place of the earlier ones."""
+    drivers = rootcause.anomaly_drivers(Warehouse(spark, folder).mart, anomaly_detection(spark, folder))
+    return job_table(spark, folder, "anomaly_drivers").replace(drivers)
 
 
 def weekly_drivers(spark: SparkSession, folder: str, week_start=None) -> DataFrame:

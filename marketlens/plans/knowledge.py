@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import evaluation, retrieval
+from marketlens.sources.versions import job_table
 from marketlens.sources.warehouse import Warehouse
 
 
@@ -13,7 +14,9 @@ def doc_sections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def knowledge_index_build(spark: SparkSession, folder: str) -> DataFrame:
-    return retrieval.knowledge_index_build(Warehouse(spark, folder).raw("kb_entries"))
+    """Write the documents with their unit vectors in place of the earlier ones."""
+    documents = retrieval.knowledge_index_build(Warehouse(spark, folder).raw("kb_entries"))
+    return job_table(spark, folder, "knowledge_documents").replace(documents)
 
 
 def topk_per_kind(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import reviews
+from marketlens.sources.versions import job_table
 from marketlens.sources.warehouse import Warehouse
 
 
@@ -38,7 +39,16 @@ def merge_labels(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
 
 
 def review_labelling(spark: SparkSession, folder: str) -> DataFrame:
-    return _themes(Warehouse(spark, folder))
+    """Add labels of orders that have none yet to the kept label table, and rebuild the review themes from it.
+
+    A run that stopped, or that new replies follow, goes on where the table ends; no label ever changes.
+    """
+    w, table = Warehouse(spark, folder), job_table(spark, folder, "review_labels")
+    found = _labels(w)
+    if table.exists():
+        found = found.join(table.read().select("order_id"), "order_id", "left_anti")
+    table.append(found)
+    return job_table(spark, folder, "review_themes").replace(reviews.review_themes(w.mart, table.read()))
 
 
 def stratified_review_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,17 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import kpi
+from marketlens.operators.mart import Mart, mart_checks
+from marketlens.sources.versions import job_table
 from marketlens.sources.warehouse import Warehouse
 
 
 def clean_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaning log: nine rules and the rows each touched (the clean tables stay lazy)."""
-    return Warehouse(spark, folder).clean.log
+    """Write the clean tables and return the cleaning log: nine rules and the rows each touched."""
+    clean = Warehouse(spark, folder).clean
+    for name in ("categories", "products", "buyers", "sellers", "orders", "items", "payments", "reviews_latest"):
+        job_table(spark, folder, f"clean_{name}").replace(getattr(clean, name))
+    return job_table(spark, folder, "clean_log").replace(clean.log)
 
 
 def mart_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The order fact of the star schema."""
-    return Warehouse(spark, folder).mart.fact_orders
+    """Write the star schema and return its order fact.
+
+    Its tables replace the earlier ones only if all keys are unique and all references exist.
+    """
+    planned = Warehouse(spark, folder).mart
+    tables = {name: job_table(spark, folder, name) for name in ("dim_date", "dim_customer", "dim_product", "dim_seller", "fact_orders", "fact_order_items")}
+    staged = {name: table.stage(getattr(planned, name)) for name, table in tables.items()}
+    failures = mart_checks(Mart(None, planned.settings, **staged)).where("failures > 0").collect()
+    if failures:
+        raise RuntimeError(f"star schema not published, keys failed: {[(row['check'], row['failures']) for row in failures]}")
+    for name, table in tables.items():
+        table.publish(staged[name])
+    return staged["fact_orders"]
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import quality
 from marketlens.session import state_dir
 from marketlens.sources.raw_load import load_raw
+from marketlens.sources.versions import job_table
 from marketlens.sources.warehouse import Warehouse
 
 
@@ -60,5 +62,10 @@ def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the monthly KPIs with the raw rows; the table monthly_crosscheck_result says whether all months agree."""
     w = Warehouse(spark, folder)
-    return quality.monthly_crosscheck(w.mart, w.raw)
+    months = job_table(spark, folder, "monthly_crosscheck").replace(quality.monthly_crosscheck(w.mart, w.raw))
+    wrong = F.count(F.when(~(F.col("orders_match") & F.col("revenue_match")), 1))
+    job_table(spark, folder, "monthly_crosscheck_result").replace(months.agg(
+        F.count("*").alias("months"), wrong.alias("months_that_differ"), (wrong == 0).alias("passed")))
+    return months

@@ -49,6 +49,9 @@ class VersionedTable:
             raise FileNotFoundError(f"no version {version or ''} of {self.path}")
         return self._rows(entry)
 
+    def exists(self) -> bool:
+        return self._entry() is not None
+
     def has(self, change: str) -> bool:
         return not self.log().where(F.col("change") == change).isEmpty()
 
@@ -57,14 +60,31 @@ class VersionedTable:
         row = (number, change, dt.datetime.now(dt.timezone.utc), written, replaced, columns, parts)
         self.spark.createDataFrame([row], LOG).coalesce(1).write.mode("append").json(f"{self.path}/_log")
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return them as read back; readers don't see them before ``publish``."""
+        self._staged = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(self._staged)
+        return self.spark.read.schema(rows.schema).parquet(self._staged)
+
+    def publish(self, staged: DataFrame, change: str = "replaced") -> None:
+        """Make the rows that were staged last the whole new version."""
+        self._record(self._entry(), change, staged.count(), 0, staged.schema.json(), {WHOLE: self._staged})
+
     def replace(self, rows: DataFrame, change: str = "replaced") -> DataFrame:
         """Write ``rows`` as the whole new version and return it as read back."""
-        before, folder = self._entry(), f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        written = self.spark.read.schema(rows.schema).parquet(folder)
-        self._record(before, change, written.count(), 0, rows.schema.json(), {WHOLE: folder})
+        written = self.stage(rows)
+        self.publish(written, change)
         return written
 
+    def append(self, rows: DataFrame, change: str = "appended") -> int:
+        """Add ``rows`` beside those of the version before, and return how many there were; none make no version."""
+        before, written = self._entry(), self.stage(rows)
+        count = written.count()
+        if count or before is None:
+            parts = dict(before["parts"]) if before else {}
+            self._record(before, change, count, 0, rows.schema.json(), parts | {self._staged.rsplit("/", 1)[-1]: self._staged})
+        return count
+
     def merge(self, rows: DataFrame, change: str, key: str, part: Column) -> bool:
         """Add ``rows``, each in place of an earlier row with its ``key``, and say whether anything was done.
 

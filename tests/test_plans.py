@@ -3,6 +3,7 @@
 import pytest
 
 from marketlens.plans import marts
+from marketlens.sources.warehouse import Warehouse
 
 
 @pytest.fixture()
@@ -22,7 +23,7 @@ def _plan(df, capsys) -> str:
 
 
 def test_order_fact_shuffles_each_order_table_once(no_broadcast, sf001, capsys):
-    plan = _plan(marts.mart_build(no_broadcast, sf001), capsys)
+    plan = _plan(Warehouse(no_broadcast, sf001).mart.fact_orders, capsys)
     # One hash exchange per order-keyed table; the joins reuse that partitioning.
     assert plan.count("Exchange hashpartitioning(order_id") == 4
     assert plan.count("Exchange") == 4
