@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-PIVOTS, BLOCK = 32, 4096
+PIVOTS, MOST_PIVOTS, BLOCK = 32, 256, 4096  # pivots grow with the table between these bounds
 CELL = "id long, vector array<long>, cell int, distance double"
 
 
@@ -62,6 +62,38 @@ def reachable(pivots: np.ndarray, queries: pd.DataFrame, cells: pd.DataFrame, k:
     return pairs
 
 
+def blocks_of(queries: pd.DataFrame) -> dict[int, tuple[int, int]]:
+    """First block and number of blocks for each query cell: large cells are split, small ones share a block."""
+    out, number, room = {}, 0, 0
+    for cell, size in zip(queries["cell"], queries["size"]):
+        if size > room:
+            number, room = number + 1, BLOCK
+        if size > BLOCK:
+            out[int(cell)] = (number, int(-(-size // BLOCK)))
+            number, room = number + out[int(cell)][1], 0
+        else:
+            out[int(cell)] = (number, 1)
+            room -= size
+    return out
+
+
+def met(queries: DataFrame, data: DataFrame, pairs: list[tuple[int, int]], asked: pd.DataFrame, cells: pd.DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors, each copied to the tasks where they meet: a block of queries and a slice of a cell's vectors.
+
+    A vector goes only to blocks with a query cell that may hold it among its best. The lists that decide this have at
+    most one row for each pair of cells.
+    """
+    spark, blocks, slices = queries.sparkSession, blocks_of(asked), dict(zip(cells["cell"], -(-cells["size"] // BLOCK)))
+    to_cells = spark.createDataFrame([(int(q), *blocks[q], int(c), int(slices[c])) for q, c in pairs], "cell int, first int, blocks int, at int, slices int")
+    to_blocks = spark.createDataFrame(sorted({(int(c), int(slices[c]), *blocks[q]) for q, c in pairs}), "cell int, slices int, first int, blocks int")
+    visits = queries.join(F.broadcast(to_cells), "cell").select(
+        "id", "vector", F.expr("cast(first + pmod(xxhash64(id), blocks) as int)").alias("block"), "at", F.explode(F.expr("sequence(0, slices - 1)")).alias("slice"))
+    places = data.join(F.broadcast(to_blocks), "cell").select(
+        "id", "vector", F.explode(F.expr("sequence(first, first + blocks - 1)")).alias("block"), F.col("cell").alias("at"),
+        F.expr("cast(pmod(xxhash64(id), slices) as int)").alias("slice"))
+    return visits, places
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "vec_id", vector: str = "embedding",
           factor: int = 256) -> DataFrame:
     """For each query row the ``k`` highest scores among rows with another id, ties to the smaller id.
@@ -74,8 +106,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "vec_id",
     # Of equal vectors only the first k + 1 can be among anyone's k best: ties go to smaller ids.
     copies = Window.partitionBy("vector").orderBy("id")
     kept = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector")
-    first = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(PIVOTS).collect()
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 1
+    width, count = rows.agg(F.coalesce(F.max(F.size("vector")), F.lit(1)), F.count("*")).first()
+    pivots_wanted = min(MOST_PIVOTS, max(PIVOTS, count // BLOCK))
+    first = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(pivots_wanted).collect()
     pivots = _matrix(pd.Series([row[0] for row in first]), width).astype(np.float64) if first else np.zeros((1, width))
 
     def assign(batches):
@@ -95,16 +128,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "vec_id",
 
     # One of the k + 1 nearest may be the query itself, so the bound rests on k + 1 vectors.
     pairs = reachable(pivots, asked, cells, k + 1)
-    slices = dict(zip(cells["cell"], -(-cells["size"] // BLOCK)))
-    blocks = int(max(1, -(-asked["size"].sum() // BLOCK)))
-    spark = vectors.sparkSession
-    routes = spark.createDataFrame([(int(q), int(c), s) for q, c in pairs for s in range(int(slices[c]))], "cell int, at int, slice int")
-    counts = spark.createDataFrame([(int(c), int(n)) for c, n in slices.items()], "cell int, slices int")
-    places = data.join(F.broadcast(counts), "cell").select(
-        "id", "vector", F.col("cell").alias("at"), F.expr("cast(pmod(xxhash64(id), slices) as int)").alias("slice"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    visits = queries.withColumn("block", F.expr(f"cast(pmod(xxhash64(id), {blocks}) as int)")).join(F.broadcast(routes), "cell")
-    key = ["at", "slice", "block"]
+    visits, places = met(queries, data, pairs, asked, cells)
+    key = ["block", "at", "slice"]
 
     def solve(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         out = []
