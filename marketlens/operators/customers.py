@@ -260,6 +260,26 @@ def approx_active_buyers_monthly(m: Mart, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("customer_unique_id", rsd).cast("bigint").alias("active_customers_approx"))
 
 
+def daily_buyer_sketches(m: Mart, log_size: int = 12) -> DataFrame:
+    """One distinct-count sketch of the active persons per day, of at most ``2 ** log_size`` bytes or so.
+
+    Sketches of any days can be merged later, which exact counts cannot: a person may buy on several days.
+    """
+    return delivered_person_orders(m).groupBy(F.col("order_date").alias("day")).agg(
+        F.hll_sketch_agg("customer_unique_id", F.lit(log_size)).alias("buyers"))
+
+
+def active_buyers_between(sketches: DataFrame, periods: DataFrame) -> DataFrame:
+    """Persons active in each of ``periods`` (first_day, last_day and other columns), from daily sketches alone.
+
+    Counts are estimates, within 5 % for the default sketch size; periods without a sketch have 0.
+    """
+    within = F.col("day").between(F.col("first_day"), F.col("last_day"))
+    merged = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
+    return periods.join(F.broadcast(sketches), within, "left").groupBy(*periods.columns).agg(
+        F.coalesce(merged, F.lit(0)).cast("bigint").alias("active_buyers"))
+
+
 def approx_delivery_quantiles(m: Mart, accuracy: int = 10000) -> DataFrame:
     """Greenwald-Khanna style percentile_approx per state: a sample value within n/accuracy ranks."""
     o = delivered_person_orders(m).where(F.col("delivery_days").isNotNull())

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import customers
+from marketlens.sources.versions import job_table
 from marketlens.sources.warehouse import Warehouse
 
 
@@ -68,5 +70,16 @@ def approx_active_buyers_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return customers.approx_active_buyers_monthly(Warehouse(spark, folder).mart)
 
 
+def active_buyers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Write daily sketches of the active buyers, and count them per week, month, quarter and year from these."""
+    w = Warehouse(spark, folder)
+    sketches = job_table(spark, folder, "daily_buyer_sketches").replace(customers.daily_buyer_sketches(w.mart))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(w.settings.window_start), F.lit(w.settings.last_window_day))).alias("day"))
+    unit = F.explode(F.array(*[F.struct(F.lit(u).alias("period"), F.date_trunc(u, "day").cast("date").alias("start")) for u in (
+        "week", "month", "quarter", "year")])).alias("p")
+    periods = days.select("day", unit).groupBy("p.period", "p.start").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    return customers.active_buyers_between(sketches, periods.drop("start"))
+
+
 def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return customers.approx_delivery_quantiles(Warehouse(spark, folder).mart)

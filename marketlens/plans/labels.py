@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import reviews
+from marketlens.operators import reviews, themes
 from marketlens.sources.versions import job_table
 from marketlens.sources.warehouse import Warehouse
 
@@ -116,3 +116,12 @@ def number_grounding(spark: SparkSession, folder: str) -> DataFrame:
 def response_cache(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     return reviews.response_cache(w.raw("label_requests"), w.raw("label_replies"), w.clean.reviews_latest)
+
+
+def review_theme_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a learned theme for every commented order, and how far the themes agree with the hand labels."""
+    w = Warehouse(spark, folder)
+    found = themes.with_model_themes(themes.commented_orders(w.mart), _labels(w), w.raw("hand_labels"), w.settings.themes)
+    written = job_table(spark, folder, "model_themes").replace(found)
+    job_table(spark, folder, "model_theme_agreement").replace(themes.hand_agreement(written, w.raw("hand_labels"), w.settings.themes))
+    return written

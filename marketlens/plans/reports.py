@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import reports, stats
+from marketlens.operators import forecast, reports, stats
 from marketlens.sources.warehouse import Warehouse
 
 
@@ -114,3 +114,9 @@ def top_states_late_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.state_revenue_share(Warehouse(spark, folder).mart)
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue per buyer state for the four weeks from the forecast day, beside a naive forecast and what came."""
+    m = Warehouse(spark, folder).mart
+    return forecast.revenue_forecast(forecast.daily_state_revenue(m), m.settings.forecast_start)

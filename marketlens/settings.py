@@ -30,6 +30,8 @@ class Settings:
     kpis: tuple = ("orders", "revenue", "aov", "late_delivery_rate", "avg_review_score")
     # Late-delivery model split date.
     split_date: dt.date = dt.date(2018, 5, 1)
+    # First day of the revenue forecast; four weeks from it are complete.
+    forecast_start: dt.date = dt.date(2018, 7, 26)
     # Allowed label values of the review-labelling service.
     themes: tuple = (
         "late_delivery", "not_received", "wrong_or_missing_item", "damaged_or_defective",

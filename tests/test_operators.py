@@ -138,7 +138,7 @@ def test_permutation_of_a_constant_feature_changes_nothing(spark):
     from pyspark.ml.classification import LogisticRegression
 
     from marketlens.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-    from marketlens.operators.model import _pipeline, _prepared, _class_weights, permutation_importance
+    from marketlens.operators.model import pipeline, prepared, _class_weights, permutation_importance
 
     random.seed(2)
     rows = []
@@ -152,8 +152,8 @@ def test_permutation_of_a_constant_feature_changes_nothing(spark):
     schema = ("order_id string, part string, is_late boolean, " + ", ".join(f"{f} double" for f in NUMERIC_FEATURES)
               + ", " + ", ".join(f"{c} string" for c in CATEGORICAL_FEATURES))
     split = spark.createDataFrame(rows, schema)
-    data = _prepared(split, 1)
-    model = _pipeline(LogisticRegression(weightCol="weight", maxIter=30), True).fit(
+    data = prepared(split, 1)
+    model = pipeline(LogisticRegression(weightCol="weight", maxIter=30), True).fit(
         _class_weights(data.where("part = 'train'")))
     imp = {r["feature"]: r["importance"] for r in permutation_importance(model, data.where("part = 'test'"), 2).collect()}
     assert imp["purchase_hour"] == 0.0
