@@ -3,8 +3,8 @@
 A count-min sketch comes first: every window adds to a counter chosen by its anchor gram, partitions count
 for themselves, and their sketches are merged. Equal windows share a counter, so its total can only be too
 high. A second pass groups the windows whose total is above one exactly; no repeated window is lost. The
-sketch is itself a distributed table, so its width does not depend on any machine's memory, and one row of
-counters is enough.
+sketch has a fixed number of counters for each run of windows and is spread over tasks by ranges, so its width does
+not depend on any machine's memory, and one row of counters is enough.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import runs as r
+from marketlens.llm import sketch
 from marketlens.llm.common import saved
 
-SKETCH_BITS = 44
 REMEMBERED_WORDS = 400_000
 
 
@@ -44,10 +44,6 @@ def words(text: str | None) -> np.ndarray:
     return np.fromiter(map(_hashes.__getitem__, found), np.uint64, len(found))
 
 
-def counters(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("cell", F.shiftrightunsigned("gram", 64 - SKETCH_BITS))
-
-
 def single_windows(docs: DataFrame, runs: DataFrame, windows: r.Windows) -> DataFrame:
     """Every window of the given runs of ``docs`` (row, doc, text): key, a hash of its words, row, doc, first."""
 
@@ -78,9 +74,10 @@ def removals(docs: DataFrame, length: int = 20, id: str = "doc_id", text: str =
     """
     windows = r.Windows(words, length, 1 << max(0, (length // 2).bit_length() - 1))
     rows = r.keyed(docs, id, text)
-    every = counters(saved(r.text_runs(rows, windows), "runs"))
-    sketch = saved(every.groupBy("cell").count().where("count > 1").select("cell"), "sketch")
-    runs = saved(every.join(sketch, "cell").drop("cell"), "repeated-runs")
+    every = saved(r.text_runs(rows, windows), "runs")
+    bits = sketch.width_bits(every.count())
+    repeated = saved(sketch.repeated_counters(sketch.partition_sketches(every, "gram", bits)), "sketch")
+    runs = saved(every.withColumn("cell", sketch.counter("gram", bits)).join(repeated, "cell").drop("cell"), "repeated-runs")
 
     distinct = saved(r.distinct_runs(runs), "distinct-runs")
     firsts = distinct.where("copies > 1").select("gram", "span", F.struct("doc", "first").alias("place"))
