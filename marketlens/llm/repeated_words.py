@@ -83,7 +83,7 @@ def removals(docs: DataFrame, length: int = 20, id: str = "doc_id", text: str =
     firsts = distinct.where("copies > 1").select("gram", "span", F.struct("doc", "first").alias("place"))
     later = runs.join(firsts, ["gram", "span"]).where(F.struct("doc", "first") > F.col("place")).select("row", "first", "size")
     # The first copy of a run can still hold windows that start earlier within another run.
-    single = saved(single_windows(rows, distinct.where("mixed"), windows), "single-windows")
+    single = saved(single_windows(rows, distinct.where("kinds > 1"), windows), "single-windows")
     starts = single.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first")).alias("place")).where("n > 1")
     starts = saved(starts.select("key", "place"), "first-starts")
     again = single.join(starts, "key").where(F.struct("doc", "first") > F.col("place")).select("row", "first", F.lit(1).alias("size"))

@@ -85,7 +85,7 @@ def runs(symbols: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
         empty = np.zeros(0, np.int64)
         return empty, empty, empty, empty, empty
     hashes, pieces = gram_hashes(symbols, windows.gram, windows.piece)
-    bits = np.uint64(len(hashes).bit_length())
+    bits = np.uint64(32)  # the same for every text: equal windows then have equal anchors, also where hashes tie
     placed = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
     least = sliding_min(placed, windows.length - windows.gram + 1)
     first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
@@ -120,7 +120,7 @@ def structs(column: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
 RUN = {"row": pa.int64(), "doc": pa.int64(), "first": pa.int32(), "size": pa.int32(), "anchor": pa.int32(), "gram": pa.int64(),
        "span": pa.int64()}
 CONTENT = {"gram": pa.int64(), "span": pa.int64(), "row": pa.int64(), "doc": pa.int64(), "first": pa.int32(), "size": pa.int32(),
-           "anchor": pa.int32(), "copies": pa.int64(), "content": pa.binary()}
+           "anchor": pa.int32(), "copies": pa.int64(), "kinds": pa.int64(), "content": pa.binary()}
 PART = {"gram": pa.int64(), "span": pa.int64(), "key": pa.int64(), "exact": pa.int64(), "at": pa.int32(), "size": pa.int32(),
         "copies": pa.int64(), "row": pa.int64(), "doc": pa.int64(), "first": pa.int32()}
 
@@ -136,17 +136,17 @@ def spark_schema(kinds: dict[str, pa.DataType]) -> str:
 
 
 def distinct_runs(candidates: DataFrame) -> DataFrame:
-    """One row per distinct run content: copies, the earliest place, and whether its gram has other contents."""
+    """One row per distinct run content: copies, the earliest place, and how many contents its gram has."""
     each = saved(candidates.groupBy("gram", "span").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "first", "row", "size", "anchor")).alias("place")), "run-kinds")
     kinds = saved(each.groupBy("gram").agg(F.count("*").alias("kinds")), "gram-kinds")
-    return each.join(kinds, "gram").select("gram", "span", "copies", "place.*", (F.col("kinds") > 1).alias("mixed"))
+    return each.join(kinds, "gram").select("gram", "span", "copies", "place.*", "kinds")
 
 
 def contents(texts: DataFrame, distinct: DataFrame, windows: Windows, name: str) -> DataFrame:
-    """What each distinct run of a mixed gram covers, cut from the text of its earliest place."""
-    wanted = distinct.where("mixed").groupBy("row").agg(
-        F.collect_list(F.struct("gram", "span", "first", "size", "anchor", "copies")).alias("wanted"))
+    """What each distinct run of a gram with several contents covers, cut from the text of its earliest place."""
+    wanted = distinct.where("kinds > 1").groupBy("row").agg(
+        F.collect_list(F.struct("gram", "span", "first", "size", "anchor", "copies", "kinds")).alias("wanted"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +155,7 @@ def contents(texts: DataFrame, distinct: DataFrame, windows: Windows, name: str)
                 symbols = windows.symbols(text.as_py())
                 for r in found.as_py():
                     part = symbols[r["first"]:r["first"] + r["size"] + windows.length - 1].tobytes()
-                    out.append((r["gram"], r["span"], row.as_py(), doc.as_py(), r["first"], r["size"], r["anchor"], r["copies"], part))
+                    out.append((r["gram"], r["span"], row.as_py(), doc.as_py(), r["first"], r["size"], r["anchor"], r["copies"], r["kinds"], part))
                 if len(out) > 20_000:
                     yield batch_of(out, CONTENT)
                     out = []

@@ -3,6 +3,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from marketlens.llm import queries, repeated_bytes, repeated_words
@@ -66,6 +67,25 @@ def test_equal_to_brute_force(spark, tmp_path, seed):
     assert sorted(map(tuple, queries.without_repeated_words(spark, str(tmp_path)).collect())) == expected_words(rows, 20)
 
 
+@pytest.mark.parametrize("length", [3, 8, 21])
+def test_ordered_suffixes_equal_to_brute_force(length):
+    rng = np.random.default_rng(length)
+    for _ in range(30):
+        data = rng.integers(0, 2, 300).astype(np.uint8)
+        starts = np.sort(rng.choice(300 - length, 200, replace=False))
+        groups = rng.integers(0, 3, 200)
+        keys = [(g, data[s:s + length].tobytes()) for s, g in zip(starts, groups)]
+        expected = [s for s, key in zip(starts, keys) if keys.count(key) > 1]
+        assert sorted(repeated_bytes.repeated_suffixes(data, starts, groups, length)) == expected
+
+
+@pytest.mark.parametrize("crowded", [0, 3])
+def test_crowded_grams_give_the_same_result(spark, crowded):
+    docs = spark.createDataFrame(corpus(3), "doc_id long, text string, row string").drop("row")
+    cut = lambda **how: sorted(map(str, repeated_bytes.removals(docs, **how).collect()))
+    assert cut(crowded=crowded) == cut()
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_bytes.removals(docs).count() == 0 == repeated_words.removals(docs).count()
