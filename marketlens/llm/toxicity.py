@@ -257,6 +257,12 @@ def as_network(p: dict[str, np.ndarray], threshold: float) -> Network:
                    p["weights"].copy(), float(p["offset"][0]), threshold)
 
 
+def add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``table`` that ``at`` names; numpy is fastest with single numbers."""
+    size = table.shape[1]
+    np.add.at(table.reshape(-1), (at[..., None] * size + np.arange(size)).ravel(), rows.ravel())
+
+
 def gradients(p: dict[str, np.ndarray], texts: list[np.ndarray], y: np.ndarray, held: Rows) -> dict[str, np.ndarray]:
     """Gradients of the mean log loss; only the strongest window of each filter passes any back."""
     size, filters = p["table"].shape[1], len(p["bias1"])
@@ -285,12 +291,12 @@ def gradients(p: dict[str, np.ndarray], texts: list[np.ndarray], y: np.ndarray,
         for i in range(w):
             at = local[tops[k] + i]
             parts.append(np.einsum("nf,nfd->df", g, vectors[at]))
-            np.add.at(to_words, at, g[:, :, None] * p[f"filter{w}"][i * size:(i + 1) * size].T)
+            add_rows(to_words, at, g[:, :, None] * p[f"filter{w}"][i * size:(i + 1) * size].T)
         out[f"filter{w}"] = np.vstack(parts)
     out["table"] = np.zeros_like(p["table"])
     changed = np.flatnonzero(np.abs(to_words).sum(axis=1))
     flat, sizes = held.take(used[changed])
-    np.add.at(out["table"], flat, np.repeat(to_words[changed] / np.maximum(sizes, 1)[:, None], sizes, axis=0))
+    add_rows(out["table"], flat, np.repeat((to_words[changed] / np.maximum(sizes, 1)[:, None]).astype(np.float32), sizes, axis=0))
     return out
 
 
