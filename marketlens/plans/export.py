@@ -6,7 +6,7 @@ of rebuilding the star schema from the raw tables for every file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import anomaly, customers, features, kpi, reviews, rootcause
@@ -84,6 +84,13 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def write_csv(df: DataFrame, target: str) -> int:
+    """Write ``df`` as CSV with a header; the rows are counted on their way, so line breaks in texts don't matter."""
+    seen = Observation()
+    _csv_ready(df).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True).csv(target)
+    return seen.get.get("rows", 0)
+
+
 def export_all(spark: SparkSession, m: Mart, labels: DataFrame | None, out: str) -> DataFrame:
     report = []
     for name, kind, build in export_sets(m, labels):
@@ -92,11 +99,10 @@ def export_all(spark: SparkSession, m: Mart, labels: DataFrame | None, out: str)
             continue
         df = build()
         target = f"{out}/{name}"
-        _csv_ready(df).write.mode("overwrite").option("header", True).csv(target)
+        rows = write_csv(df, target)
         if kind == "mart":
             spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.mode(
                 "overwrite").text(f"{out}/_schemas/{name}")
-        rows = spark.read.option("header", True).csv(target).count()
         report.append((name, kind, rows, True))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
