@@ -111,7 +111,7 @@ def repeated_windows(texts: DataFrame, runs: DataFrame, windows: r.Windows, crow
     distinct = saved(r.distinct_runs(runs), "distinct-runs")
     copied = runs.join(distinct.where("copies > 1").select("gram", "span"), ["gram", "span"]).select("row", "first", "size")
     held = r.contents(texts, distinct, windows, "run-contents")
-    ordered = ordered_windows(held.where(F.col("kinds") <= crowded), windows.length)
+    ordered = saved(ordered_windows(held.where(F.col("kinds") <= crowded), windows.length), "ordered-windows")
     return reduce(DataFrame.unionByName, [copied, ordered, *counted_windows(held.where(F.col("kinds") > crowded), windows)])
 
 
