@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import pct, trim_spaces
 from marketlens.operators.mart import Mart
+from marketlens.operators.model import fitted
 from marketlens.session import materialize
 
 
@@ -45,7 +46,7 @@ def with_model_themes(orders: DataFrame, labels: DataFrame, hand: DataFrame, the
     seen = [row["label"] for row in train.select("label").distinct().collect()]
     if len(seen) > 1:
         # Without scaling, a word seen once weighs no more than a common one, and the penalty keeps it small.
-        model = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=50).fit(train)
+        model = fitted(LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=50), train)
         rows = model.transform(rows)
     else:
         rows = rows.withColumn("prediction", F.lit(seen[0] if seen else order_of["other"]))

@@ -53,7 +53,7 @@ def orders_under_way_risk(orders: DataFrame, day: dt.date) -> DataFrame:
     train, test = rows.where("part = 'train'"), rows.where("part = 'test'")
     if train.select("label").distinct().count() == 2:
         known = [c for c, n in train.agg(*[F.count(c).alias(c) for c in numeric]).first().asDict().items() if n]
-        fitted = model.pipeline(LogisticRegression(regParam=0.001), scale=False, numeric=known).fit(train)
+        fitted = model.fitted(model.pipeline(LogisticRegression(regParam=0.001), scale=False, numeric=known), train)
         scored = model.with_risk(fitted, test)
     else:
         scored = test.withColumn("risk", F.lit(0.5))
