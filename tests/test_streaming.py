@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators.clean import distinct_items, distinct_orders, item_totals
@@ -71,3 +72,21 @@ def test_label_stream_ignores_arrival_order(spark, sf001, tmp_path):
     first = sorted(tuple(r) for r in label_replies_stream_merge(spark, str(folder), state).collect())
     assert first == sorted(tuple(r) for r in merge_labels(spark, sf001).collect())
     assert sorted(tuple(r) for r in label_replies_stream_merge(spark, str(folder), state).collect()) == first
+
+
+@pytest.mark.parametrize(("stream", "name", "looked_up"), [
+    (label_replies_stream_merge, "label_replies", "label_requests")])
+def test_new_files_form_one_batch_a_run_and_later_copies_change_nothing(spark, sf001, tmp_path, stream, name, looked_up):
+    folder, state, late = tmp_path / "tables", tmp_path / "state", tmp_path / "late"
+    folder.mkdir()
+    late.mkdir()
+    _split_table(sf001, folder, name, 4)
+    if looked_up:
+        pq.write_table(pq.read_table(f"{sf001}/{looked_up}.parquet"), f"{folder}/{looked_up}.parquet")
+    (folder / f"{name}.parquet.part3").rename(late / "part3")
+    stream(spark, str(folder), str(state)).collect()
+    assert len(list(state.rglob("batch_id=*"))) == 1
+    (late / "part3").rename(folder / f"{name}.parquet.part3")
+    resumed = sorted(map(str, stream(spark, str(folder), str(state)).collect()))
+    assert len(list(state.rglob("batch_id=*"))) == 2
+    assert resumed == sorted(map(str, stream(spark, str(folder), str(tmp_path / "fresh")).collect()))
