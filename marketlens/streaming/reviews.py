@@ -1,9 +1,8 @@
 """Latest review per order kept up to date while reviews arrive as a stream.
 
-The winner per order (greatest answer time with null first, then smallest review_id) is a
-streaming ``min_by`` aggregation in update mode, so Spark's state store holds one candidate per
-order and the result does not depend on arrival order or batch sizes. Every batch writes the
-orders whose winner changed under its batch id; the table is the last written row per order.
+The winner per order has the greatest answer time, null first, then the smallest review_id. Each batch writes
+the winners among its own reviews under the batch id, and the table is the winner among those, so the result
+does not depend on arrival order or batch sizes. No reviews are held in memory between batches.
 """
 
 from __future__ import annotations
@@ -31,20 +30,17 @@ def winner_key():
     return F.struct(ts.isNotNull(), F.timestamp_diff("MICROSECOND", ts, F.lit(LATE_LIMIT)), F.col("review_id"))
 
 
+def latest_reviews(reviews: DataFrame) -> DataFrame:
+    winners = reviews.groupBy("order_id").agg(F.min_by(F.struct(*REVIEW_COLUMNS), winner_key()).alias("r"))
+    return winners.select("order_id", "r.*")
+
+
 def reviews_stream_latest(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     root = state_root or state_dir(spark, "reviews_stream", folder)
     stream = clean_review_text(read_stream(spark, folder, "order_reviews"))
-    latest = stream.groupBy("order_id").agg(F.min_by(F.struct(*REVIEW_COLUMNS), winner_key()).alias("r"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("order_id", "r.*").withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            batch_folder(root, batch_id))
-
-    run_until_caught_up(latest.writeStream.foreachBatch(write_batch).outputMode("update"), f"{root}/checkpoint")
-    return latest_table(spark, root)
-
+        latest_reviews(batch).write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
-def latest_table(spark: SparkSession, root: str) -> DataFrame:
-    rows = spark.read.parquet(f"{root}/batches")
-    last = rows.groupBy("order_id").agg(F.max_by(F.struct(*REVIEW_COLUMNS), F.col("_batch")).alias("r"))
-    return last.select("order_id", "r.*")
+    run_until_caught_up(stream.writeStream.foreachBatch(write_batch), f"{root}/checkpoint")
+    return latest_reviews(spark.read.parquet(f"{root}/batches"))

@@ -75,7 +75,7 @@ def test_label_stream_ignores_arrival_order(spark, sf001, tmp_path):
 
 
 @pytest.mark.parametrize(("stream", "name", "looked_up"), [
-    (purchases_stream_daily, "purchases", "order_items"),
+    (purchases_stream_daily, "purchases", "order_items"), (reviews_stream_latest, "order_reviews", None),
     (label_replies_stream_merge, "label_replies", "label_requests")])
 def test_new_files_form_one_batch_a_run_and_later_copies_change_nothing(spark, sf001, tmp_path, stream, name, looked_up):
     folder, state, late = tmp_path / "tables", tmp_path / "state", tmp_path / "late"
